@@ -1,13 +1,13 @@
 """Cleaning and the silver data contract, evaluated per chosen track.
 
 The contract rejects a whole video when one kept segment breaks a rule or any caption text is
-null.  Both are decided inside the track's own row with higher-order functions, so no shuffle
-or window over segments is needed: silver, quarantine and per-video facts come out of one pass.
+null.  Segments are exploded from the chosen tracks, cleaned with Spark's string functions and
+judged per video with a window that reuses the track choice's partitioning by video.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from captionflow.functions.hashing import fingerprint
@@ -33,53 +33,55 @@ def failed_rules(start: Column, duration: Column) -> Column:
                     lambda r: r.isNotNull())
 
 
-def assess_tracks(chosen: DataFrame) -> DataFrame:
-    """Add per-segment cleaning and contract results and per-video facts to chosen tracks.
+def segment_rows(chosen: DataFrame, *carry: str, version: tuple[str, ...] = ()) -> DataFrame:
+    """One row per segment of the chosen tracks with its cleaning and contract results.
 
-    Adds ``items`` (seq, text, start, duration, clean_text, n_words, failed_rules per segment)
-    and has_null_text, rejected, broken_rules, silver_rows, words, seconds, content_hash.
+    Columns: video_id, carried columns, seq, text, start, duration, clean_text, n_words,
+    failed_rules, has_null_text and video_rejected.  Segments are exploded and cleaned with
+    generated code; the per-video flags are a window over ``video_id``, which needs no shuffle
+    because the track choice already grouped the rows by video.  ``version`` names carried
+    columns that tell several tracks of one video apart (judged separately).
     """
-    tokenized = chosen.withColumn("_toks", F.transform(
-        "segments", lambda s, i: F.struct(i.cast("bigint").alias("seq"), s["text"].alias("text"),
-                                          s["start"].alias("start"), s["duration"].alias("duration"),
-                                          clean_tokens(s["text"]).alias("toks"))))
-    with_items = tokenized.withColumn("items", F.transform("_toks", lambda x: F.struct(
-        x["seq"].alias("seq"), x["text"].alias("text"), x["start"].alias("start"),
-        x["duration"].alias("duration"), F.array_join(x["toks"], " ").alias("clean_text"),
-        F.coalesce(F.size(x["toks"]), F.lit(0)).cast("bigint").alias("n_words"),
-        failed_rules(x["start"], x["duration"]).alias("failed_rules")))).drop("_toks")
-    kept = F.filter("items", lambda x: x["n_words"] > 0)
-    facts = with_items.select(
-        "*",
-        F.exists("segments", lambda s: s["text"].isNull()).alias("has_null_text"),
-        F.flatten(F.transform(kept, lambda x: x["failed_rules"])).alias("_broken"),
-        kept.alias("_kept"),
-    )
-    rejected = F.col("has_null_text") | (F.size("_broken") > 0)
-    kept_rows = F.col("_kept")
-    return facts.select(
-        *[c for c in facts.columns if c not in ("_broken", "_kept")],
-        rejected.alias("rejected"),
-        F.filter(F.array(*[F.lit(r) for r in RULES]),
-                 lambda r: F.array_contains("_broken", r)).alias("broken_rules"),
-        F.when(rejected, F.lit(0)).otherwise(F.size(kept_rows)).cast("bigint").alias("silver_rows"),
-        F.when(rejected, F.lit(0)).otherwise(
-            F.aggregate(kept_rows, F.lit(0).cast("bigint"), lambda a, x: a + x["n_words"])
-        ).cast("bigint").alias("words"),
-        F.when(rejected, F.lit(0.0)).otherwise(
-            F.aggregate(kept_rows, F.lit(0.0), lambda a, x: a + x["duration"])).alias("seconds"),
-        fingerprint(F.col("segments")).alias("content_hash"),
-    )
-
-
-def segment_rows(assessed: DataFrame, *carry: str) -> DataFrame:
-    """One row per segment of the assessed tracks with its cleaning and contract results."""
-    return assessed.select(
-        "video_id", *carry, F.col("rejected").alias("video_rejected"),
-        F.col("has_null_text"), F.explode("items").alias("_i"),
-    ).select("video_id", *carry, "video_rejected", "has_null_text",
-             *[F.col(f"_i.{c}").alias(c) for c in
-               ("seq", "text", "start", "duration", "clean_text", "n_words", "failed_rules")])
+    exploded = chosen.select("video_id", *carry, F.posexplode("segments").alias("_pos", "_s"))
+    tokenized = exploded.select(
+        "video_id", *carry, F.col("_pos").cast("bigint").alias("seq"),
+        F.col("_s.text").alias("text"), F.col("_s.start").alias("start"),
+        F.col("_s.duration").alias("duration"), clean_tokens(F.col("_s.text")).alias("_toks"))
+    rows = tokenized.select(
+        "*", F.array_join("_toks", " ").alias("clean_text"),
+        F.coalesce(F.size("_toks"), F.lit(0)).cast("bigint").alias("n_words"),
+        failed_rules(F.col("start"), F.col("duration")).alias("failed_rules")).drop("_toks")
+    video = Window.partitionBy("video_id", *version)
+    breaks = (F.col("n_words") > 0) & (F.size("failed_rules") > 0)
+    return (rows.withColumn("has_null_text", F.max(F.col("text").isNull()).over(video))
+            .withColumn("video_rejected", F.col("has_null_text") | F.max(breaks).over(video)))
+
+
+def assess_tracks(chosen: DataFrame, rows: DataFrame, version: tuple[str, ...] = ()) -> DataFrame:
+    """Chosen tracks with per-video facts from their segment rows.
+
+    Adds has_null_text, rejected, broken_rules (in rule order), silver_rows, words, seconds
+    and content_hash.  A track with no segments is neither null-texted nor rejected.
+    """
+    kept = (F.col("n_words") > 0)
+    silver = kept & ~F.col("video_rejected")
+    facts = rows.groupBy("video_id", *version).agg(
+        F.max("has_null_text").alias("_null"),
+        F.max("video_rejected").alias("_rej"),
+        *[F.max(kept & F.array_contains("failed_rules", r)).alias(f"_{r}") for r in RULES],
+        F.count_if(silver).cast("bigint").alias("_rows"),
+        F.sum(F.when(silver, F.col("n_words"))).cast("bigint").alias("_words"),
+        F.sum(F.when(silver, F.col("duration"))).alias("_secs"))
+    broken = F.filter(F.array(*[F.when(F.col(f"_{r}"), F.lit(r)) for r in RULES]), lambda r: r.isNotNull())
+    return chosen.join(facts, ["video_id", *version], "left").select(
+        *chosen.columns,
+        F.coalesce("_null", F.lit(False)).alias("has_null_text"),
+        F.coalesce("_rej", F.lit(False)).alias("rejected"),
+        broken.alias("broken_rules"),
+        F.coalesce("_rows", F.lit(0)).cast("bigint").alias("silver_rows"),
+        F.coalesce("_words", F.lit(0)).cast("bigint").alias("words"),
+        F.coalesce("_secs", F.lit(0.0)).alias("seconds"),
+        fingerprint(F.col("segments")).alias("content_hash"))
 
 
 def is_silver() -> Column:

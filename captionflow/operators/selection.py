@@ -35,6 +35,11 @@ def _newest_first() -> Window:
     return Window.partitionBy("channel_id").orderBy(F.desc("published_at"), F.asc("video_id"))
 
 
+def rank_newest_first(fresh: DataFrame) -> DataFrame:
+    """Every fresh upload with its full rank in its channel (newest first, ties by video_id)."""
+    return fresh.withColumn("rank", F.row_number().over(_newest_first()))
+
+
 def largest_cap(active: DataFrame) -> int:
     """Greatest per-cycle cap over the active channels (one scalar)."""
     row = active.agg(F.max("max_videos").alias("m")).first()

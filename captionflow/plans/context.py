@@ -101,18 +101,24 @@ class Context:
         return tr.pick_caption_track(self.tables.tracks(), self.video_prefs, self.as_of)
 
     @cached_property
-    def assessed(self) -> DataFrame:
-        return q.assess_tracks(self.chosen)
+    def segment_rows(self) -> DataFrame:
+        return q.segment_rows(self.chosen, "channel_id", "domain")
 
     @cached_property
-    def segment_rows(self) -> DataFrame:
-        return q.segment_rows(self.assessed, "channel_id", "domain")
+    def assessed(self) -> DataFrame:
+        return q.assess_tracks(self.chosen, self.segment_rows)
 
     @cached_property
     def silver(self) -> DataFrame:
         """Silver rows built from the chosen tracks, with the video's channel_id carried."""
         return q.silver_rows(self.segment_rows, self.dt, "channel_id")
 
+    @cached_property
+    def stored_silver(self) -> DataFrame:
+        """Silver written once to the session's checkpoint folder, so analytics that scan it
+        several times (gate, boundary terms, entity matching) do not rebuild it."""
+        return self.silver.checkpoint(eager=True)
+
     @cached_property
     def quarantine(self) -> DataFrame:
         return q.quarantine_rows(self.segment_rows, self.dt)

@@ -85,55 +85,55 @@ def assemble_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Videos mentioning any trigger term of their domain, with the terms found."""
     ctx = Context(spark, tables_dir)
-    return ctx.gate(ctx.silver)
+    return ctx.gate(ctx.stored_silver)
 
 
 def match_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entities named by each segment of the topic-gated videos."""
     ctx = Context(spark, tables_dir)
-    return ctx.matches(ctx.silver).select("video_id", "seq", "entity", "domain")
+    return ctx.matches(ctx.stored_silver).select("video_id", "seq", "entity", "domain")
 
 
 def mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = Context(spark, tables_dir)
-    return mn.mention_counts(ctx.matches(ctx.silver))
+    return mn.mention_counts(ctx.matches(ctx.stored_silver))
 
 
 def co_mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = Context(spark, tables_dir)
-    return mn.co_mention_counts(ctx.matches(ctx.silver))
+    return mn.co_mention_counts(ctx.matches(ctx.stored_silver))
 
 
 def share_of_voice_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = Context(spark, tables_dir)
-    return mn.share_of_voice_entity(ctx.matches(ctx.silver))
+    return mn.share_of_voice_entity(ctx.matches(ctx.stored_silver))
 
 
 def share_of_voice_bloc(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = Context(spark, tables_dir)
-    return mn.share_of_voice_bloc(ctx.matches(ctx.silver), ctx.labels)
+    return mn.share_of_voice_bloc(ctx.matches(ctx.stored_silver), ctx.labels)
 
 
 def entity_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segments where an entity and a trigger term of its domain occur together."""
     ctx = Context(spark, tables_dir)
-    return mn.entity_context(ctx.matches(ctx.silver), mn.segment_term_hits(ctx.silver, ctx.dterms))
+    return mn.entity_context(ctx.matches(ctx.stored_silver), mn.segment_term_hits(ctx.stored_silver, ctx.dterms))
 
 
 def mentions_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = Context(spark, tables_dir)
-    return mn.mentions_by_channel(ctx.matches(ctx.silver, "channel_id"))
+    return mn.mentions_by_channel(ctx.matches(ctx.stored_silver, "channel_id"))
 
 
 def daily_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mentions per entity and UTC publication day of the video."""
     ctx = Context(spark, tables_dir)
     days = dedupe_listing(ctx.listing).select("video_id", F.to_date("published_at").alias("day"))
-    return mn.daily_mentions(ctx.matches(ctx.silver), days)
+    return mn.daily_mentions(ctx.matches(ctx.stored_silver), days)
 
 
 def labelled(ctx: Context) -> DataFrame:
-    return rp.label_entities(mn.mention_counts(ctx.matches(ctx.silver)), ctx.labels)
+    return rp.label_entities(mn.mention_counts(ctx.matches(ctx.stored_silver)), ctx.labels)
 
 
 def label_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,6 +150,6 @@ def entity_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_pairs(spark: SparkSession, tables_dir: str, k: int = rp.TOP_PAIRS) -> DataFrame:
     ctx = Context(spark, tables_dir)
-    return rp.top_pairs(mn.co_mention_counts(ctx.matches(ctx.silver)), ctx.labels, k)
+    return rp.top_pairs(mn.co_mention_counts(ctx.matches(ctx.stored_silver)), ctx.labels, k)
 
 

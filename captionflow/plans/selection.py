@@ -12,6 +12,9 @@ from captionflow.plans.context import DEFAULT_AS_OF, Context
 from captionflow.sources.lake import Lake, shared_work_root
 
 
+LISTED = ("video_id", "channel_id", "published_at")
+
+
 def active_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Effective settings of the active channels, absent settings defaulted."""
     return ch.active_channels(Context(spark, tables_dir).channels)
@@ -45,13 +48,13 @@ def dedupe_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def after_watermark(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Candidates published strictly after their channel's mark."""
     ctx = Context(spark, tables_dir, as_of)
-    return sel.after_watermark(ctx.candidates, ctx.tables.marks())
+    return sel.after_watermark(ctx.candidates, ctx.tables.marks()).select(*LISTED)
 
 
 def within_lookback(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Candidates published within their channel's lookback window."""
     ctx = Context(spark, tables_dir, as_of)
-    return sel.within_lookback(ctx.candidates, ctx.active, ctx.as_of)
+    return sel.within_lookback(ctx.candidates, ctx.active, ctx.as_of).select(*LISTED)
 
 
 def fresh_candidates(ctx: Context) -> DataFrame:
@@ -61,7 +64,7 @@ def fresh_candidates(ctx: Context) -> DataFrame:
 def cap_per_channel(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each channel's newest uploads up to its cap, among the fresh candidates."""
     ctx = Context(spark, tables_dir, as_of)
-    return sel.cap_per_channel(fresh_candidates(ctx), ctx.active, ctx.cap_bound)
+    return sel.cap_per_channel(fresh_candidates(ctx), ctx.active, ctx.cap_bound).select(*LISTED, "rank")
 
 
 def attach_metadata(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -85,3 +88,16 @@ def selected(ctx: Context) -> DataFrame:
 def select_new_uploads(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The cycle's discovered videos for every active channel."""
     return selected(Context(spark, tables_dir, as_of))
+
+
+# DuckDB statement computing the same result as ``active_channels`` over the landed tables;
+# the test suite compares the job with it.
+ACTIVE_CHANNELS_SQL = """
+SELECT channel_id, name, domain, coalesce(interval_min, 60)::INTEGER AS interval_min,
+       coalesce(max_videos, 5)::INTEGER AS max_videos,
+       CASE WHEN coalesce(len(terms), 0) > 0 THEN terms
+            ELSE ['guerra', 'sancao', 'conflito', 'embargo', 'tropas', 'fronteira', 'acordo'] END AS terms,
+       coalesce(lookback_days, 30)::INTEGER AS lookback_days,
+       coalesce(languages, ['pt', 'pt-BR']) AS languages
+FROM channel_config WHERE active IS NULL OR active
+"""

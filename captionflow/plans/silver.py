@@ -117,8 +117,8 @@ def read_silver_latest(spark: SparkSession, tables_dir: str, domain: str = "geop
                .agg(F.max_by("segments", F.xxhash64("segments")).alias("segments"))
                .withColumn(CYCLE, F.row_number().over(Window.partitionBy("video_id").orderBy("fetched_at")).cast("bigint"))
                .withColumn("n_segments", F.size("segments").cast("bigint")))
-    assessed = q.assess_tracks(fetches)
-    rows = q.segment_rows(assessed, "domain", CYCLE).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = q.segment_rows(fetches, "domain", CYCLE, version=(CYCLE,)).persist(StorageLevel.MEMORY_AND_DISK)
+    assessed = q.assess_tracks(fetches, rows, version=(CYCLE,))
     try:
         lake.write_cycles("silver", q.silver_rows(rows, ctx.dt, CYCLE).select(*SILVER_COLUMNS, CYCLE),
                           partition_by=("domain", "dt"))

@@ -71,7 +71,7 @@ class Lake:
     # ---- writers -------------------------------------------------------------------------
     def write_cycle(self, table: str, cycle_id: int, df: DataFrame, partition_by=()) -> None:
         """Replace one cycle's folder of ``table`` whole (an empty input leaves it empty)."""
-        writer = df.write.mode("overwrite")
+        writer = df.drop(CYCLE).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.cycle_path(table, cycle_id))
@@ -84,7 +84,8 @@ class Lake:
     # ---- readers -------------------------------------------------------------------------
     def read_table(self, table: str, schema: T.StructType) -> DataFrame:
         """All cycles of a per-cycle table, with ``cycle_id`` from the folder names."""
-        full = T.StructType([*schema.fields, T.StructField(CYCLE, T.LongType())])
+        fields = [f for f in schema.fields if f.name != CYCLE]
+        full = T.StructType([*fields, T.StructField(CYCLE, T.LongType())])
         return read_or_empty(self.spark, self.path(table), full)
 
     def read_cycle(self, table: str, cycle_id: int, schema: T.StructType) -> DataFrame:
