@@ -1,20 +1,35 @@
 """Topic gate, entity matching and the mention analytics built on the matches.
 
-Cleaned text holds only ``a-z`` and single spaces, so "' ' + x + ' ' occurs in ' ' + text + ' '"
-is the same as "x equals a run of consecutive tokens".  Matching therefore compares n-grams
-of a segment's tokens with the lexicon or the trigger terms by equality: an equi-join (for
-entities) or a set intersection (for a domain's terms), never a theta join.
+A key (trigger term or entity) matches text when ' ' + key + ' ' occurs in ' ' + text + ' '.
+Trigger terms reach each segment through an equi-join on its domain and are tested with
+``contains`` inside the row.  The entity lexicon is a small dimension: when it holds at most
+``INLINE_LEXICON_LIMIT`` keys it is inlined as an array literal and tested the same way, so
+each segment's row carries its entity set and pairs need no shuffle by segment.  A larger
+lexicon is matched by an equi-join of the segment's n-grams with the keys instead (cleaned
+text holds only ``a-z`` and single spaces, so a match is an n-gram equal to the key).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from captionflow.functions.text import ngrams, word_count
 
 # Bloc of an entity whose label has none.
 DEFAULT_BLOC = "Outros / Global"
+# Largest lexicon tested inline per segment; beyond it entities are matched by a join.
+INLINE_LEXICON_LIMIT = 2000
+
+
+def _padded(col) -> Column:
+    return F.concat(F.lit(" "), col, F.lit(" "))
+
+
+def keys_in(text: Column, keys: Column) -> Column:
+    """The keys (an array column) occurring in ``text`` as whole words, in key order."""
+    padded = _padded(text)
+    return F.filter(keys, lambda k: padded.contains(_padded(k)))
 
 
 def _tokens(silver: DataFrame) -> DataFrame:
@@ -31,9 +46,8 @@ def assemble_documents(silver: DataFrame) -> DataFrame:
 
 def segment_term_hits(silver: DataFrame, dterms: DataFrame) -> DataFrame:
     """(video_id, domain, seq, term) for each domain term occurring inside one segment."""
-    t = _tokens(silver).join(dterms, "domain")
-    hits = F.array_intersect(ngrams(F.col("_tok"), F.col("max_words")), F.col("terms"))
-    return (t.select("video_id", "domain", "seq", hits.alias("_h"))
+    t = silver.join(dterms, "domain")
+    return (t.select("video_id", "domain", "seq", keys_in(F.col("clean_text"), F.col("terms")).alias("_h"))
             .where(F.size("_h") > 0)
             .select("video_id", "domain", "seq", F.explode("_h").alias("term")))
 
@@ -43,23 +57,25 @@ def boundary_term_hits(silver: DataFrame, dterms: DataFrame, span: int) -> DataF
 
     Only each segment's first and last ``span - 1`` tokens move through the shuffle: the last
     tokens are joined with the first tokens of the following segments (each silver segment has
-    at least one token, so ``span - 1`` following segments suffice).
+    at least one token, and a following segment's first tokens are taken whole only when they
+    are the whole segment, so the joined tokens are always a contiguous run of the document).
     """
     if span < 2:
         return None
     k = span - 1
-    n = F.size("_tok")
-    edges = _tokens(silver).select(
+    tok = F.split("clean_text", " ")
+    n = F.size(tok)
+    edges = silver.select(
         "video_id", "domain", "seq",
-        F.slice("_tok", 1, k).alias("head"),
-        F.slice("_tok", F.greatest(n - k + 1, F.lit(1)), k).alias("tail"))
+        F.slice(tok, 1, k).alias("head"),
+        F.slice(tok, F.greatest(n - k + 1, F.lit(1)), k).alias("tail"))
     following = Window.partitionBy("video_id").orderBy("seq").rowsBetween(1, k)
     joined = (edges.withColumn("_next", F.flatten(F.collect_list("head").over(following)))
               .where(F.size("_next") > 0)
               .join(dterms, "domain"))
-    ext = F.concat("tail", F.slice("_next", 1, k))
-    hits = F.array_intersect(ngrams(ext, F.col("max_words"), F.size("tail")), F.col("terms"))
-    return (joined.select("video_id", "domain", hits.alias("_h")).where(F.size("_h") > 0)
+    run = F.array_join(F.concat("tail", F.slice("_next", 1, k)), " ")
+    multi = F.filter("terms", lambda t: F.size(F.split(t, " ")) > 1)
+    return (joined.select("video_id", "domain", keys_in(run, multi).alias("_h")).where(F.size("_h") > 0)
             .select("video_id", "domain", F.explode("_h").alias("term")))
 
 
@@ -77,27 +93,48 @@ def lexicon(labels: DataFrame) -> DataFrame:
     return labels.select("entity").where(F.col("entity").isNotNull()).distinct()
 
 
+def inline_lexicon(labels: DataFrame, limit: int = INLINE_LEXICON_LIMIT) -> list[str] | None:
+    """The lexicon keys, sorted, when there are at most ``limit`` (reads at most limit + 1)."""
+    keys = [r["entity"] for r in lexicon(labels).limit(limit + 1).collect()]
+    return None if len(keys) > limit else sorted(keys)
+
+
 def longest_entity(labels: DataFrame) -> int:
     """Longest lexicon key in words (one scalar); bounds the n-grams to generate."""
     row = lexicon(labels).agg(F.max(word_count(F.col("entity"))).alias("m")).first()
     return int(row["m"] or 0)
 
 
-def entity_hits(silver: DataFrame, labels: DataFrame, span: int, *carry: str) -> DataFrame:
-    """(video_id, seq, entity, domain, duration, ...) for every segment naming an entity.
+def segment_entities(silver: DataFrame, labels: DataFrame, *carry: str,
+                     keys: list[str] | None = None, span: int | None = None) -> DataFrame:
+    """(video_id, seq, domain, duration, ..., entities) for every segment naming an entity;
+    ``entities`` is the sorted set of keys it names.  Repeats in a segment count once,
+    overlapping names all match and names never span segments.
 
-    Distinct n-grams of each segment are equi-joined with the lexicon; repeats in a segment
-    give one row and overlapping names all match.  Names never span segments.
+    Pass ``keys`` from :func:`inline_lexicon` to test them inside each row; otherwise the
+    segment's n-grams (up to ``span`` words) are equi-joined with the lexicon and regrouped.
     """
-    grams = F.array_distinct(ngrams(F.col("_tok"), F.lit(max(span, 0))))
-    exploded = _tokens(silver).select("video_id", "seq", "domain", "duration", *carry,
-                                      F.explode(grams).alias("entity"))
-    return exploded.join(lexicon(labels), "entity").select(
-        "video_id", "seq", "entity", "domain", "duration", *carry)
+    cols = ["video_id", "seq", "domain", "duration", *carry]
+    if keys is not None:
+        found = keys_in(F.col("clean_text"), F.array(*[F.lit(k) for k in keys]).cast("array<string>"))
+        return silver.select(*cols, found.alias("entities")).where(F.size("entities") > 0)
+    grams = F.array_distinct(ngrams(F.split("clean_text", " "), F.lit(max(span or 0, 0))))
+    hits = silver.select(*cols, F.explode(grams).alias("entity")).join(lexicon(labels), "entity")
+    return hits.groupBy(*cols).agg(F.array_sort(F.collect_list("entity")).alias("entities"))
+
+
+def entity_hits(silver: DataFrame, labels: DataFrame, span: int, *carry: str) -> DataFrame:
+    """(video_id, seq, entity, domain, duration, ...) for every segment naming an entity."""
+    seg = segment_entities(silver, labels, *carry, keys=inline_lexicon(labels), span=span)
+    return explode_entities(seg, *carry)
+
+
+def explode_entities(seg: DataFrame, *carry: str) -> DataFrame:
+    return seg.select("video_id", "seq", F.explode("entities").alias("entity"), "domain", "duration", *carry)
 
 
 def match_entities(hits: DataFrame, gated: DataFrame) -> DataFrame:
-    """Entity hits restricted to segments of topic-gated videos."""
+    """Entity hits (or segment entity sets) restricted to segments of topic-gated videos."""
     return hits.join(gated.select("video_id"), "video_id", "left_semi")
 
 
@@ -106,24 +143,29 @@ def mention_counts(matches: DataFrame) -> DataFrame:
     return matches.groupBy("domain", "entity").agg(F.count(F.lit(1)).alias("mentions"))
 
 
+def co_mention_counts_from_sets(sets: DataFrame) -> DataFrame:
+    """Segments naming each unordered pair of distinct entities, ``entity_a < entity_b``.
+
+    Pairs are expanded inside each segment's row from its sorted entity set (at most
+    n*(n-1)/2 for n entities named in one segment), so no self-join is needed.
+    """
+    pairs = F.flatten(F.transform(F.sequence(F.lit(1), F.size("entities")), lambda i: F.transform(
+        F.slice("entities", i + 1, F.size("entities")),
+        lambda b: F.struct(F.element_at("entities", i).alias("a"), b.alias("b")))))
+    return (sets.where(F.size("entities") > 1).select("domain", F.explode(pairs).alias("p"))
+            .groupBy("domain", F.col("p.a").alias("entity_a"), F.col("p.b").alias("entity_b"))
+            .agg(F.count(F.lit(1)).alias("co_mentions")))
+
+
 def segment_entity_sets(matches: DataFrame) -> DataFrame:
-    """Sorted entity set per matching segment (bounded by the lexicon size)."""
+    """Sorted entity set per matching segment, from one-row-per-entity matches."""
     return matches.groupBy("video_id", "seq", "domain").agg(
         F.array_sort(F.collect_list("entity")).alias("entities"))
 
 
 def co_mention_counts(matches: DataFrame) -> DataFrame:
-    """Segments naming each unordered pair of distinct entities, ``entity_a < entity_b``.
-
-    Pairs are expanded inside each segment's row (at most n*(n-1)/2 for n entities named in
-    one segment), so no self-join shuffle is needed.
-    """
-    sets = segment_entity_sets(matches)
-    pairs = F.filter(F.flatten(F.transform("entities", lambda a: F.transform(
-        "entities", lambda b: F.struct(a.alias("a"), b.alias("b"))))), lambda p: p["a"] < p["b"])
-    return (sets.select("domain", F.explode(pairs).alias("p"))
-            .groupBy("domain", F.col("p.a").alias("entity_a"), F.col("p.b").alias("entity_b"))
-            .agg(F.count(F.lit(1)).alias("co_mentions")))
+    """Co-mention counts from one-row-per-entity matches (regrouped by segment first)."""
+    return co_mention_counts_from_sets(segment_entity_sets(matches))
 
 
 def _with_share(df: DataFrame, value: str) -> DataFrame:

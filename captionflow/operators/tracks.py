@@ -25,9 +25,13 @@ def pick_caption_track(tracks: DataFrame, videos: DataFrame, as_of: Column | Non
     ``videos`` carries video_id, channel_id, domain and languages.  A hash of the segments
     breaks the remaining ties, so the choice is deterministic.  Videos without such a track
     get no row.
+
+    Tracks carry whole transcripts, so they are never broadcast: both sides are shuffled by
+    video_id, and the choice, the segment explode, the cleaning and the per-video contract
+    window all run in that one partitioning.
     """
     t = tracks if as_of is None else tracks.where(F.col("fetched_at") <= as_of)
-    t = (t.join(videos, "video_id")
+    t = (t.join(videos.hint("shuffle_merge"), "video_id")
          .withColumn("_pref", F.array_position("languages", F.col("language")))
          .where(F.col("_pref") > 0))
     key = F.struct((-F.col("_pref")).alias("p"), "fetched_at", F.xxhash64("segments").alias("h"))

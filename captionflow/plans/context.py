@@ -127,6 +127,18 @@ class Context:
     def gate(self, silver: DataFrame) -> DataFrame:
         return mn.topic_gate(silver, self.dterms, self.term_span)
 
+    @cached_property
+    def lexicon_keys(self) -> list[str] | None:
+        """The lexicon as a sorted list when it is small enough to test inline, else None."""
+        return mn.inline_lexicon(self.labels)
+
+    def matched_segments(self, silver: DataFrame, *carry: str) -> DataFrame:
+        """Segments of topic-gated videos with the sorted set of entities each names."""
+        keys = self.lexicon_keys
+        seg = mn.segment_entities(silver, self.labels, *carry, keys=keys,
+                                  span=None if keys is not None else self.entity_span)
+        return mn.match_entities(seg, self.gate(silver))
+
     def matches(self, silver: DataFrame, *carry: str) -> DataFrame:
-        hits = mn.entity_hits(silver, self.labels, self.entity_span, *carry)
-        return mn.match_entities(hits, self.gate(silver))
+        """One row per (segment, entity) of topic-gated videos."""
+        return mn.explode_entities(self.matched_segments(silver, *carry), *carry)

@@ -52,12 +52,12 @@ def read_gold(lake: Lake, name: str = "mentions") -> DataFrame:
 
 def rebuild_gold(ctx: Context, lake: Lake, silver: DataFrame) -> None:
     """Recompute and write both gold tables from ``silver`` for every domain it holds."""
-    matches = ctx.matches(silver).persist(StorageLevel.MEMORY_AND_DISK)
+    sets = ctx.matched_segments(silver).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_gold(lake, mn.mention_counts(matches), mn.co_mention_counts(matches),
+        write_gold(lake, mn.mention_counts(mn.explode_entities(sets)), mn.co_mention_counts_from_sets(sets),
                    silver.select("domain").distinct())
     finally:
-        matches.unpersist()
+        sets.unpersist()
 
 
 def gold_rebuild(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -101,7 +101,7 @@ def mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def co_mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = Context(spark, tables_dir)
-    return mn.co_mention_counts(ctx.matches(ctx.stored_silver))
+    return mn.co_mention_counts_from_sets(ctx.matched_segments(ctx.stored_silver))
 
 
 def share_of_voice_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,6 +150,6 @@ def entity_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_pairs(spark: SparkSession, tables_dir: str, k: int = rp.TOP_PAIRS) -> DataFrame:
     ctx = Context(spark, tables_dir)
-    return rp.top_pairs(mn.co_mention_counts(ctx.matches(ctx.stored_silver)), ctx.labels, k)
+    return rp.top_pairs(mn.co_mention_counts_from_sets(ctx.matched_segments(ctx.stored_silver)), ctx.labels, k)
 
 
