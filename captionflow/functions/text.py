@@ -97,16 +97,53 @@ def normalize_text(col: Column) -> Column:
     return F.regexp_replace(out, "[^a-z]", " ")
 
 
-def tokens_of_normalized(norm: Column) -> Column:
-    """Tokens of normalized text that survive the stopword and length filters, in order."""
+@lru_cache(maxsize=1)
+def case_fold_table() -> tuple[str, str]:
+    """(matching, replacement) for one ``translate`` that lowercases and strips accents.
+
+    Every character whose lowercase form, decomposed and stripped of marks, is one ASCII
+    letter maps to that letter (ASCII capitals included); marks are deleted.  Anything else
+    is left alone; for tokens it only matters that it is not a letter of ``a-z``.
+    """
+    src: list[str] = []
+    dst: list[str] = []
+    deleted: list[str] = []
+    for cp in _assigned_planes():
+        ch = chr(cp)
+        if unicodedata.category(ch) == "Mn":
+            deleted.append(ch)
+            continue
+        folded = _base(ch.lower())
+        if folded == ch:
+            continue
+        if len(folded) == 1 and "a" <= folded <= "z":
+            src.append(ch)
+            dst.append(folded)
+        elif len(folded) == 0:
+            deleted.append(ch)
+    return "".join(src) + "".join(deleted), "".join(dst)
+
+
+def kept_tokens(tokens: Column) -> Column:
+    """Tokens that survive the stopword and length filters, in order, repeats kept."""
     stop = F.array(*[F.lit(w) for w in STOPWORDS])
-    return F.filter(F.split(norm, " +"),
-                    lambda t: (F.length(t) >= MIN_TOKEN_LEN) & ~F.array_contains(stop, t))
+    return F.filter(tokens, lambda t: (F.length(t) >= MIN_TOKEN_LEN) & ~F.array_contains(stop, t))
+
+
+def tokens_of_normalized(norm: Column) -> Column:
+    """Kept tokens of normalized text."""
+    return kept_tokens(F.split(norm, " +"))
 
 
 def clean_tokens(col: Column) -> Column:
-    """Kept tokens of raw caption text (null for null text)."""
-    return tokens_of_normalized(normalize_text(col))
+    """Kept tokens of raw caption text (null for null text).
+
+    Equal to the tokens of :func:`normalize_text` but cheaper: one case-folding ``translate``
+    and one split on runs of non-letters, since token boundaries do not depend on how many
+    spaces a character turns into.
+    """
+    matching, replacement = case_fold_table()
+    return kept_tokens(F.split(F.translate(col, matching, replacement), "[^a-z]+"))
 
 
 def clean_text(col: Column) -> Column:
