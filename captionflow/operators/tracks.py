@@ -53,12 +53,12 @@ def explode_segments(chosen: DataFrame) -> DataFrame:
 
 
 def content_fingerprint(tracks: DataFrame) -> DataFrame:
-    """Fingerprint per distinct (video_id, language, fetched_at).
+    """Fingerprint per distinct (video_id, language, fetched_at); should one key hold different
+    contents, the greatest fingerprint is reported.
 
     The hash is computed before the shuffle, so only narrow rows move.
     """
     hashed = tracks.select("video_id", "language", "fetched_at",
-                           fingerprint(F.col("segments")).alias("content_hash"),
-                           F.xxhash64("segments").alias("_h"))
+                           fingerprint(F.col("segments")).alias("content_hash"))
     return (hashed.groupBy("video_id", "language", "fetched_at")
-            .agg(F.max_by("content_hash", "_h").alias("content_hash")))
+            .agg(F.max("content_hash").alias("content_hash")))

@@ -11,7 +11,7 @@ from captionflow.operators import mentions as mn
 from captionflow.operators import reports as rp
 from captionflow.operators.listing import dedupe_listing
 from captionflow.plans.context import DEFAULT_AS_OF, Context
-from captionflow.plans.silver import build_silver
+from captionflow.plans.silver import SILVER_SQL, build_silver
 from captionflow.sources import schemas
 from captionflow.sources.lake import Lake, read_or_empty, shared_work_root
 
@@ -153,3 +153,38 @@ def top_pairs(spark: SparkSession, tables_dir: str, k: int = rp.TOP_PAIRS) -> Da
     return rp.top_pairs(mn.co_mention_counts_from_sets(ctx.matched_segments(ctx.stored_silver)), ctx.labels, k)
 
 
+
+
+# DuckDB statements for the gold jobs: the gate and the matching are written as a theta join
+# over whole documents and a self-join for pairs, independent of the in-row rewrite.
+_GATED_SQL = SILVER_SQL + """,
+active_terms AS (
+  SELECT domain, unnest(CASE WHEN coalesce(len(terms), 0) > 0 THEN terms
+                             ELSE ['guerra', 'sancao', 'conflito', 'embargo', 'tropas', 'fronteira', 'acordo'] END) AS term
+  FROM channel_config WHERE active IS NULL OR active),
+domain_terms AS (
+  SELECT DISTINCT d.domain, coalesce(a.term, x.term) AS term
+  FROM (SELECT DISTINCT domain FROM channel_config) d
+  LEFT JOIN active_terms a USING (domain)
+  LEFT JOIN (SELECT unnest(['guerra', 'sancao', 'conflito', 'embargo', 'tropas', 'fronteira', 'acordo']) AS term) x
+         ON a.term IS NULL),
+docs AS (SELECT video_id, domain, string_agg(clean_text, ' ' ORDER BY seq) AS document FROM silver GROUP BY video_id, domain),
+gate AS (
+  SELECT d.video_id, d.domain, list_sort(list(DISTINCT t.term)) AS matched_terms
+  FROM docs d JOIN domain_terms t ON d.domain = t.domain AND contains(' ' || d.document || ' ', ' ' || t.term || ' ')
+  GROUP BY d.video_id, d.domain),
+matches AS (
+  SELECT s.video_id, s.seq, e.entity, s.domain, s.duration
+  FROM silver s JOIN entity_labels e ON contains(' ' || s.clean_text || ' ', ' ' || e.entity || ' ')
+  WHERE s.video_id IN (SELECT video_id FROM gate))
+"""
+
+TOPIC_GATE_SQL = "WITH " + _GATED_SQL + "SELECT video_id, domain, matched_terms FROM gate"
+
+MENTION_COUNTS_SQL = "WITH " + _GATED_SQL + "SELECT domain, entity, count(*) AS mentions FROM matches GROUP BY domain, entity"
+
+CO_MENTION_COUNTS_SQL = "WITH " + _GATED_SQL + """
+SELECT a.domain, a.entity AS entity_a, b.entity AS entity_b, count(*) AS co_mentions
+FROM matches a JOIN matches b ON a.video_id = b.video_id AND a.seq = b.seq AND a.entity < b.entity
+GROUP BY a.domain, a.entity, b.entity
+"""

@@ -101,3 +101,57 @@ SELECT channel_id, name, domain, coalesce(interval_min, 60)::INTEGER AS interval
        coalesce(languages, ['pt', 'pt-BR']) AS languages
 FROM channel_config WHERE active IS NULL OR active
 """
+
+
+def _parse_sql(col: str) -> str:
+    """DuckDB expression with the publish-time parsing rule of ``functions.times.parse_instant``."""
+    zoned = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})"
+    unzoned = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?"
+    return (f"CASE WHEN substr({col}, 12, 2) >= '24' THEN NULL "
+            f"WHEN regexp_full_match({col}, '{zoned}') THEN TRY_CAST({col} AS TIMESTAMPTZ) "
+            f"WHEN regexp_full_match({col}, '{unzoned}') THEN TRY_CAST({col} || '+00:00' AS TIMESTAMPTZ) END")
+
+
+# DuckDB statements computing the same results as the listing jobs above (as_of 2026-06-01).
+DEDUPE_LISTING_SQL = f"""
+WITH first AS (
+  SELECT video_id, channel_id, published_at AS text,
+         row_number() OVER (PARTITION BY video_id ORDER BY landed_at, channel_id, published_at NULLS LAST) AS rn
+  FROM upload_listing),
+agg AS (SELECT video_id, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
+               count(DISTINCT poll_id) AS n_polls, count(*) AS n_rows FROM upload_listing GROUP BY video_id),
+p AS (SELECT f.video_id, f.channel_id, {_parse_sql('f.text')} AS published_at FROM first f WHERE rn = 1)
+SELECT a.video_id, p.channel_id, p.published_at, a.first_landed_at, a.last_landed_at, a.n_polls, a.n_rows,
+       floor((epoch_us(a.first_landed_at) - epoch_us(p.published_at)) / 1000000.0)::BIGINT AS lateness_s
+FROM agg a JOIN p USING (video_id)
+"""
+
+VALIDATE_LISTING_SQL = f"""
+SELECT poll_id, landed_at, channel_id, video_id, published_at AS published_text,
+       {_parse_sql('published_at')} AS published_at,
+       CASE WHEN channel_id NOT IN (SELECT channel_id FROM channel_config) THEN 'unknown_channel'
+            WHEN ({_parse_sql('published_at')}) IS NULL THEN 'bad_published_at' END AS reason
+FROM (SELECT DISTINCT * FROM upload_listing)
+"""
+
+_CANDIDATES_SQL = f"""
+active AS (SELECT channel_id, coalesce(lookback_days, 30) AS lookback_days FROM channel_config WHERE active IS NULL OR active),
+rows AS (SELECT l.* FROM upload_listing l JOIN active USING (channel_id) WHERE l.landed_at <= TIMESTAMPTZ '2026-06-01 00:00:00+00'),
+first AS (SELECT video_id, channel_id, published_at AS text,
+                 row_number() OVER (PARTITION BY video_id ORDER BY landed_at, channel_id, published_at NULLS LAST) AS rn FROM rows),
+cands AS (SELECT video_id, channel_id, {_parse_sql('text')} AS published_at FROM first WHERE rn = 1)
+"""
+
+AFTER_WATERMARK_SQL = f"""
+WITH {_CANDIDATES_SQL}
+SELECT c.video_id, c.channel_id, c.published_at
+FROM cands c LEFT JOIN channel_marks m USING (channel_id)
+WHERE m.last_published_at IS NULL OR c.published_at > m.last_published_at
+"""
+
+WITHIN_LOOKBACK_SQL = f"""
+WITH {_CANDIDATES_SQL}
+SELECT c.video_id, c.channel_id, c.published_at
+FROM cands c JOIN active a USING (channel_id)
+WHERE c.published_at >= TIMESTAMPTZ '2026-06-01 00:00:00+00' - to_days(a.lookback_days)
+"""

@@ -245,3 +245,58 @@ def caption_language_coverage(spark: SparkSession, tables_dir: str, as_of=DEFAUL
         F.count_if(F.col("_pref")).alias("preferred"),
         F.count_if(~F.col("_pref")).alias("other_only"),
         F.count_if(F.col("_pref").isNull()).alias("no_track"))
+
+
+# DuckDB statements computing the same results as the track and silver jobs above at the
+# default as_of; the test suite compares the jobs with them.  Cleaning uses DuckDB's own
+# accent stripping, and the contract is a plain anti-join, independent of the Spark rewrite.
+_STOPWORDS_SQL = "['entao', 'olha', 'ne', 'tipo', 'veja', 'bem', 'o', 'a', 'que', 'de', 'e', 'aqui', 'isso', 'na', 'pratica', 'com', 'para']"
+
+CHOSEN_TRACKS_SQL = """
+video AS (
+  SELECT video_id, channel_id FROM (
+    SELECT video_id, channel_id, row_number() OVER (PARTITION BY video_id ORDER BY landed_at, channel_id) AS rn
+    FROM upload_listing) WHERE rn = 1),
+prefs AS (
+  SELECT v.video_id, v.channel_id, c.domain, coalesce(c.languages, ['pt', 'pt-BR']) AS languages
+  FROM video v JOIN channel_config c USING (channel_id)),
+ranked AS (
+  SELECT t.video_id, p.channel_id, p.domain, t.language, t.fetched_at, t.segments,
+         row_number() OVER (PARTITION BY t.video_id ORDER BY list_position(p.languages, t.language), t.fetched_at DESC) AS rn
+  FROM caption_tracks t JOIN prefs p USING (video_id)
+  WHERE t.fetched_at <= TIMESTAMPTZ '2026-06-01 00:00:00+00' AND list_position(p.languages, t.language) > 0),
+chosen AS (SELECT * FROM ranked WHERE rn = 1)
+"""
+
+SILVER_SQL = CHOSEN_TRACKS_SQL + f""",
+seg AS (
+  SELECT video_id, channel_id, domain, generate_subscripts(segments, 1) - 1 AS seq, unnest(segments) AS s FROM chosen),
+cleaned AS (
+  SELECT video_id, channel_id, domain, seq::BIGINT AS seq, s.text AS text, s.start AS start, s.duration AS duration,
+         array_to_string(list_filter(string_split_regex(regexp_replace(strip_accents(lower(s.text)), '[^a-z]', ' ', 'g'), ' +'),
+                                     lambda t: length(t) >= 3 AND NOT list_contains({_STOPWORDS_SQL}, t)), ' ') AS clean_text
+  FROM seg),
+bad AS (
+  SELECT DISTINCT video_id FROM cleaned
+  WHERE text IS NULL OR (clean_text <> '' AND (start IS NULL OR isnan(start) OR start < 0
+                                                OR duration IS NULL OR isnan(duration) OR duration <= 0))),
+silver AS (
+  SELECT video_id, channel_id, seq, clean_text, start, duration, len(string_split(clean_text, ' '))::BIGINT AS n_words, domain,
+         DATE '2026-06-01' AS dt
+  FROM cleaned WHERE clean_text <> '' AND video_id NOT IN (SELECT video_id FROM bad))
+"""
+
+PICK_CAPTION_TRACK_SQL = "WITH " + CHOSEN_TRACKS_SQL + """
+SELECT video_id, language, fetched_at, len(segments)::BIGINT AS n_segments FROM chosen
+"""
+
+SILVER_BUILD_SQL = "WITH " + SILVER_SQL + """
+SELECT video_id, seq, clean_text, start, duration, n_words, domain, dt FROM silver
+"""
+
+CONTENT_FINGERPRINT_SQL = """
+SELECT video_id, language, fetched_at,
+       max(CASE WHEN list_bool_or(list_transform(segments, lambda s: s.text IS NULL)) THEN NULL
+                ELSE substr(sha256(array_to_string(list_transform(segments, lambda s: s.text), ' ')), 1, 16) END) AS content_hash
+FROM caption_tracks GROUP BY video_id, language, fetched_at
+"""

@@ -49,13 +49,25 @@ ORACLES = {
     "unretried_failures": (health.unretried_failures, health.UNRETRIED_FAILURES_SQL),
     "freshness": (health.freshness, health.FRESHNESS_SQL),
     "channel_health": (health.channel_health, health.CHANNEL_HEALTH_SQL),
+    "dedupe_listing": (selection.dedupe_listing, selection.DEDUPE_LISTING_SQL),
+    "validate_listing": (selection.validate_listing, selection.VALIDATE_LISTING_SQL),
+    "after_watermark": (selection.after_watermark, selection.AFTER_WATERMARK_SQL),
+    "within_lookback": (selection.within_lookback, selection.WITHIN_LOOKBACK_SQL),
+    "content_fingerprint": (silver.content_fingerprint, silver.CONTENT_FINGERPRINT_SQL),
+    "pick_caption_track": (silver.pick_caption_track, silver.PICK_CAPTION_TRACK_SQL),
+    "silver_build": (silver.silver_build, silver.SILVER_BUILD_SQL),
+    "topic_gate": (gold.topic_gate, gold.TOPIC_GATE_SQL),
+    "mention_counts": (gold.mention_counts, gold.MENTION_COUNTS_SQL),
+    "co_mention_counts": (gold.co_mention_counts, gold.CO_MENTION_COUNTS_SQL),
 }
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_oracle(spark, small, name):
+def test_matches_oracle(spark, data_dir, name, scale):
+    folder = os.path.join(data_dir, scale)
     job, sql = ORACLES[name]
-    assert norm(job(spark, small).collect()) == norm(duck(small, sql))
+    assert norm(job(spark, folder).collect()) == norm(duck(folder, sql))
 
 
 def test_silver_laws(spark, small, lake_root):
