@@ -36,8 +36,23 @@ def _newest_first() -> Window:
 
 
 def rank_newest_first(fresh: DataFrame) -> DataFrame:
-    """Every fresh upload with its full rank in its channel (newest first, ties by video_id)."""
-    return fresh.withColumn("rank", F.row_number().over(_newest_first()))
+    """Every fresh upload with its full rank in its channel (newest first, ties by video_id).
+
+    A channel may hold a large share of the uploads, so ranks are computed per (channel, UTC
+    publish day) and shifted by the number of the channel's uploads on later days, taken from
+    a small per-(channel, day) count table.  No task sees more than one channel-day.  Fresh
+    uploads always have a publish time (the lookback drops the rest).
+    """
+    day = F.to_date("published_at")
+    dated = fresh.withColumn("_day", day)
+    local = dated.withColumn("_local", F.row_number().over(
+        Window.partitionBy("channel_id", "_day").orderBy(F.desc("published_at"), F.asc("video_id"))))
+    later = Window.partitionBy("channel_id").orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (dated.groupBy("channel_id", "_day").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(later), F.lit(0))))
+    return (local.join(offsets, ["channel_id", "_day"])
+            .withColumn("rank", (F.col("_offset") + F.col("_local")).cast("int"))
+            .drop("_day", "_local", "_n", "_offset"))
 
 
 def largest_cap(active: DataFrame) -> int:

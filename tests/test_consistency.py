@@ -64,3 +64,19 @@ def test_approximate_reports_stay_within_bounds(spark, small):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_replay_result_does_not_depend_on_batching(spark, data_dir, tmp_path):
+    tiny = os.path.join(data_dir, "sf0.001")
+    one = history.replay_history(spark, tiny, days_per_batch=200, lake_root=str(tmp_path / "a"))
+    many = history.replay_history(spark, tiny, days_per_batch=9, lake_root=str(tmp_path / "b"))
+    assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, many.collect()), key=repr)
+    runs = Lake(spark, str(tmp_path / "b")).read_table("runs", _runs_schema())
+    n_days = 100
+    active = Context(spark, tiny).active.count()
+    assert runs.count() == n_days * active
+
+
+def _runs_schema():
+    from captionflow.sources import schemas
+    return schemas.without(schemas.RUNS, "run_id")
