@@ -11,6 +11,7 @@ from captionflow.operators import mentions as mn
 from captionflow.operators import monitoring as mo
 from captionflow.plans import cycle, history
 from captionflow.plans.context import Context
+from captionflow.sources import schemas
 from captionflow.sources.lake import Lake
 
 
@@ -45,6 +46,13 @@ def test_window_scan_equals_set_based_cycle(spark, small, tmp_path):
     assert as_set(ledger, cols) == as_set(plan.ledger, cols)
     mcols = ["channel_id", "last_published_at", "last_run_at", "videos_total"]
     assert as_set(marks, mcols) == as_set(plan.marks, mcols)
+    other = Lake(spark, str(tmp_path / "cycle"))
+    cycle.execute_cycle(ctx, other, cid)
+    for table, schema in (("silver", schemas.SILVER), ("quarantine", schemas.QUARANTINE)):
+        a = lake.read_table(table, schema).collect()
+        b = other.read_table(table, schema).collect()
+        assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+        assert len(a) > 0
 
 
 def test_approximate_reports_stay_within_bounds(spark, small):
