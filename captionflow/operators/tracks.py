@@ -35,12 +35,11 @@ def pick_caption_track(tracks: DataFrame, videos: DataFrame, as_of: Column | Non
          .withColumn("_pref", F.array_position("languages", F.col("language")))
          .where(F.col("_pref") > 0))
     key = F.struct((-F.col("_pref")).alias("p"), "fetched_at", F.xxhash64("segments").alias("h"))
-    best = F.max_by(F.struct("language", "fetched_at", "segments"), key)
-    return (t.groupBy("video_id", "channel_id", "domain").agg(best.alias("_t"))
-            .select("video_id", "channel_id", "domain",
-                    F.col("_t.language").alias("language"),
-                    F.col("_t.fetched_at").alias("fetched_at"),
-                    F.col("_t.segments").alias("segments"))
+    best = F.max_by(F.struct("channel_id", "domain", "language", "fetched_at", "segments"), key)
+    # Grouping on video_id alone reuses the join's ordering: transcripts are sorted once.
+    return (t.groupBy("video_id").agg(best.alias("_t"))
+            .select("video_id", *[F.col(f"_t.{c}").alias(c)
+                                  for c in ("channel_id", "domain", "language", "fetched_at", "segments")])
             .withColumn("n_segments", F.size("segments").cast("bigint")))
 
 
