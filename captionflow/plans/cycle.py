@@ -114,12 +114,13 @@ def execute_cycle(ctx: Context, lake: Lake, cycle_id: int, backfill: bool = Fals
     try:
         processed = plan.outcomes.where(F.col("outcome") != lg.OUT_SKIPPED).select("video_id")
         facts = plan.facts.join(processed, "video_id", "left_semi")
-        rows = q.segment_rows(facts, "channel_id", "domain")
+        rows = q.segment_rows(facts, "channel_id", "domain").persist(StorageLevel.MEMORY_AND_DISK)
         ingested = plan.outcomes.where(F.col("outcome") == lg.OUT_INGESTED).select("video_id")
         lake.write_cycle("silver", cycle_id,
                          q.silver_rows(rows.join(ingested, "video_id", "left_semi"), ctx.dt).select(*SILVER_COLUMNS),
                          partition_by=("domain", "dt"))
         lake.write_cycle("quarantine", cycle_id, q.quarantine_rows(rows, ctx.dt), partition_by=("domain", "dt"))
+        rows.unpersist()
         lake.write_cycle(VERSIONS, cycle_id, facts.select(
             "video_id", "domain", (~F.col("rejected")).alias("accepted"), "silver_rows"))
         lake.write_cycle("ledger", cycle_id, plan.ledger)
