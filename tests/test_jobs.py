@@ -126,3 +126,17 @@ def test_silver_scan_prunes_domain(spark, small, lake_root):
     silver.silver_build(spark, small, lake_root=lake_root)
     plan = silver.read_silver(Lake(spark, lake_root), "geopolitica")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(domain" in plan
+
+
+def test_cap_limits_rows_before_the_shuffle(spark, small):
+    plan = selection.cap_per_channel(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_caption_tracks_are_never_broadcast(spark, small):
+    plan = Context(spark, small).chosen._jdf.queryExecution().executedPlan().toString()
+    for line in plan.splitlines():
+        if "BroadcastExchange" in line:
+            index = plan.splitlines().index(line)
+            below = "\n".join(plan.splitlines()[index:index + 6])
+            assert "segments" not in below
