@@ -188,3 +188,72 @@ SELECT a.domain, a.entity AS entity_a, b.entity AS entity_b, count(*) AS co_ment
 FROM matches a JOIN matches b ON a.video_id = b.video_id AND a.seq = b.seq AND a.entity < b.entity
 GROUP BY a.domain, a.entity, b.entity
 """
+
+_DISPLAY_SQL = "coalesce(l.display_name, upper(left({k}, 1)) || substr({k}, 2))"
+
+ASSEMBLE_DOCUMENTS_SQL = "WITH " + _GATED_SQL + """
+SELECT d.video_id, d.domain, d.document, (SELECT count(*) FROM silver s WHERE s.video_id = d.video_id)::BIGINT AS n_segments
+FROM docs d
+"""
+
+MATCH_ENTITIES_SQL = "WITH " + _GATED_SQL + "SELECT video_id, seq, entity, domain FROM matches"
+
+SHARE_OF_VOICE_ENTITY_SQL = "WITH " + _GATED_SQL + """,
+per AS (SELECT domain, entity, sum(duration) AS seconds FROM matches GROUP BY domain, entity)
+SELECT domain, entity, seconds, seconds / 60.0 AS minutes, seconds / sum(seconds) OVER (PARTITION BY domain) AS share FROM per
+"""
+
+SHARE_OF_VOICE_BLOC_SQL = "WITH " + _GATED_SQL + """,
+bloc_segments AS (SELECT DISTINCT m.video_id, m.seq, m.domain, coalesce(l.bloc, 'Outros / Global') AS bloc, m.duration
+                  FROM matches m JOIN entity_labels l USING (entity)),
+per AS (SELECT domain, bloc, sum(duration) AS seconds FROM bloc_segments GROUP BY domain, bloc)
+SELECT domain, bloc, seconds, seconds / 60.0 AS minutes, seconds / sum(seconds) OVER (PARTITION BY domain) AS share FROM per
+"""
+
+ENTITY_CONTEXT_SQL = "WITH " + _GATED_SQL + """
+SELECT m.domain, m.entity, t.term, count(*) AS segments
+FROM matches m JOIN silver s ON s.video_id = m.video_id AND s.seq = m.seq
+JOIN domain_terms t ON t.domain = m.domain AND contains(' ' || s.clean_text || ' ', ' ' || t.term || ' ')
+GROUP BY m.domain, m.entity, t.term
+"""
+
+MENTIONS_BY_CHANNEL_SQL = "WITH " + _GATED_SQL + """
+SELECT s.channel_id, m.entity, count(*) AS mentions, count(DISTINCT m.video_id) AS videos
+FROM matches m JOIN silver s ON s.video_id = m.video_id AND s.seq = m.seq
+GROUP BY s.channel_id, m.entity
+"""
+
+_LABELLED_SQL = _GATED_SQL + f""",
+counts AS (SELECT domain, entity, count(*) AS mentions FROM matches GROUP BY domain, entity),
+labelled AS (
+  SELECT c.domain, c.entity, l.english_name, {_DISPLAY_SQL.format(k='c.entity')} AS display_name,
+         coalesce(l.bloc, 'Outros / Global') AS bloc, c.mentions
+  FROM counts c LEFT JOIN entity_labels l USING (entity))
+"""
+
+LABEL_ENTITIES_SQL = "WITH " + _LABELLED_SQL + "SELECT * FROM labelled"
+
+BLOC_TOTALS_SQL = "WITH " + _LABELLED_SQL + """,
+per AS (SELECT domain, bloc, sum(mentions)::BIGINT AS mentions FROM labelled GROUP BY domain, bloc)
+SELECT domain, bloc, mentions, mentions / sum(mentions) OVER (PARTITION BY domain) AS share FROM per
+"""
+
+ENTITY_RANKING_SQL = "WITH " + _LABELLED_SQL + """
+SELECT domain, english_name, display_name, sum(mentions)::BIGINT AS mentions
+FROM labelled WHERE english_name IS NOT NULL GROUP BY domain, english_name, display_name
+"""
+
+TOP_PAIRS_SQL = "WITH " + _GATED_SQL + f""",
+pairs AS (
+  SELECT a.domain, a.entity AS entity_a, b.entity AS entity_b, count(*) AS co_mentions
+  FROM matches a JOIN matches b ON a.video_id = b.video_id AND a.seq = b.seq AND a.entity < b.entity
+  GROUP BY a.domain, a.entity, b.entity),
+ranked_pairs AS (
+  SELECT *, row_number() OVER (PARTITION BY domain ORDER BY co_mentions DESC, entity_a, entity_b)::INTEGER AS rank
+  FROM pairs)
+SELECT r.domain, r.rank, r.entity_a, r.entity_b,
+       (SELECT {_DISPLAY_SQL.format(k='r.entity_a')} FROM (SELECT 1) LEFT JOIN entity_labels l ON l.entity = r.entity_a) AS display_a,
+       (SELECT {_DISPLAY_SQL.format(k='r.entity_b')} FROM (SELECT 1) LEFT JOIN entity_labels l ON l.entity = r.entity_b) AS display_b,
+       r.co_mentions
+FROM ranked_pairs r WHERE r.rank <= 20
+"""

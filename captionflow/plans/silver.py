@@ -300,3 +300,69 @@ SELECT video_id, language, fetched_at,
                 ELSE substr(sha256(array_to_string(list_transform(segments, lambda s: s.text), ' ')), 1, 16) END) AS content_hash
 FROM caption_tracks GROUP BY video_id, language, fetched_at
 """
+
+_BAD_START_SQL = "(start IS NULL OR isnan(start) OR start < 0)"
+_BAD_DURATION_SQL = "(duration IS NULL OR isnan(duration) OR duration <= 0)"
+
+EXPLODE_SEGMENTS_SQL = "WITH " + SILVER_SQL + """
+SELECT video_id, seq, text, start, duration FROM cleaned
+"""
+
+TO_SILVER_SQL = "WITH " + SILVER_SQL + """
+SELECT video_id, seq, clean_text, start, duration, len(string_split(clean_text, ' '))::BIGINT AS n_words
+FROM cleaned WHERE clean_text <> ''
+"""
+
+ENFORCE_CONTRACT_SQL = "WITH " + SILVER_SQL + f"""
+SELECT video_id, seq,
+       list_filter([CASE WHEN {_BAD_START_SQL} THEN 'start_ge_0' END,
+                    CASE WHEN {_BAD_DURATION_SQL} THEN 'duration_gt_0' END], lambda r: r IS NOT NULL) AS failed_rules,
+       video_id IN (SELECT video_id FROM bad) AS video_rejected
+FROM cleaned WHERE clean_text <> ''
+"""
+
+QUARANTINE_SQL = "WITH " + SILVER_SQL + f"""
+SELECT video_id, seq, text, start, duration,
+       CASE WHEN clean_text IS NULL OR clean_text = '' THEN 'empty_text'
+            WHEN {_BAD_START_SQL} OR {_BAD_DURATION_SQL} THEN 'failed_rule'
+            ELSE 'rejected_video' END AS reason
+FROM cleaned c
+WHERE NOT (coalesce(clean_text, '') <> '' AND video_id NOT IN (SELECT video_id FROM bad))
+"""
+
+TRANSCRIPT_STATS_SQL = "WITH " + SILVER_SQL + """
+SELECT c.video_id, len(c.segments)::BIGINT AS n_segments, coalesce(s.rows, 0)::BIGINT AS silver_rows,
+       coalesce(s.words, 0)::BIGINT AS words, coalesce(s.seconds, 0.0) AS seconds,
+       c.video_id IN (SELECT video_id FROM bad) AS rejected
+FROM chosen c LEFT JOIN (SELECT video_id, count(*) AS rows, sum(n_words) AS words, sum(duration) AS seconds
+                         FROM silver GROUP BY video_id) s USING (video_id)
+"""
+
+REJECTION_RATE_BY_CHANNEL_SQL = "WITH " + SILVER_SQL + f""",
+q AS (SELECT c.channel_id,
+             CASE WHEN clean_text IS NULL OR clean_text = '' THEN 'empty_text'
+                  WHEN {_BAD_START_SQL} OR {_BAD_DURATION_SQL} THEN 'failed_rule'
+                  ELSE 'rejected_video' END AS reason
+      FROM cleaned c WHERE NOT (coalesce(clean_text, '') <> '' AND video_id NOT IN (SELECT video_id FROM bad))),
+v AS (SELECT channel_id, count(*) AS videos, count(*) FILTER (WHERE video_id IN (SELECT video_id FROM bad)) AS rejected
+      FROM chosen GROUP BY channel_id)
+SELECT v.channel_id, v.videos::BIGINT AS videos, v.rejected::BIGINT AS rejected, v.rejected / v.videos AS rejected_share,
+       (SELECT count(*) FROM q WHERE q.channel_id = v.channel_id AND reason = 'empty_text')::BIGINT AS empty_text,
+       (SELECT count(*) FROM q WHERE q.channel_id = v.channel_id AND reason = 'failed_rule')::BIGINT AS failed_rule,
+       (SELECT count(*) FROM q WHERE q.channel_id = v.channel_id AND reason = 'rejected_video')::BIGINT AS rejected_video
+FROM v
+"""
+
+CAPTION_LANGUAGE_COVERAGE_SQL = "WITH " + CHOSEN_TRACKS_SQL + """,
+per_video AS (
+  SELECT p.video_id, p.channel_id,
+         coalesce(bool_or(coalesce(list_position(p.languages, t.language), 0) > 0), false) AS preferred, count(t.video_id) AS tracks
+  FROM prefs p LEFT JOIN caption_tracks t
+    ON t.video_id = p.video_id AND t.fetched_at <= TIMESTAMPTZ '2026-06-01 00:00:00+00'
+  GROUP BY p.video_id, p.channel_id)
+SELECT channel_id, count(*)::BIGINT AS videos,
+       count(*) FILTER (WHERE preferred)::BIGINT AS preferred,
+       count(*) FILTER (WHERE tracks > 0 AND NOT preferred)::BIGINT AS other_only,
+       count(*) FILTER (WHERE tracks = 0)::BIGINT AS no_track
+FROM per_video GROUP BY channel_id
+"""

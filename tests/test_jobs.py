@@ -26,16 +26,18 @@ def duck(folder, sql):
     return con.execute(sql).fetchall()
 
 
+def _value(v):
+    if hasattr(v, "tzinfo") and v.tzinfo is not None:
+        return v.replace(tzinfo=None)
+    if isinstance(v, float):
+        return "NaN" if v != v else round(v, 9)
+    if isinstance(v, list):
+        return tuple(_value(x) for x in v)
+    return v
+
+
 def norm(rows):
-    out = []
-    for r in rows:
-        vals = []
-        for v in r:
-            if hasattr(v, "tzinfo") and v.tzinfo is not None:
-                v = v.replace(tzinfo=None)
-            vals.append(v)
-        out.append(tuple(vals))
-    return sorted(out, key=repr)
+    return sorted((tuple(_value(v) for v in r) for r in rows), key=repr)
 
 
 ORACLES = {
@@ -59,6 +61,23 @@ ORACLES = {
     "topic_gate": (gold.topic_gate, gold.TOPIC_GATE_SQL),
     "mention_counts": (gold.mention_counts, gold.MENTION_COUNTS_SQL),
     "co_mention_counts": (gold.co_mention_counts, gold.CO_MENTION_COUNTS_SQL),
+    "explode_segments": (silver.explode_segments, silver.EXPLODE_SEGMENTS_SQL),
+    "to_silver": (silver.to_silver, silver.TO_SILVER_SQL),
+    "enforce_contract": (silver.enforce_contract, silver.ENFORCE_CONTRACT_SQL),
+    "quarantine": (silver.quarantine, silver.QUARANTINE_SQL),
+    "transcript_stats": (silver.transcript_stats, silver.TRANSCRIPT_STATS_SQL),
+    "rejection_rate_by_channel": (silver.rejection_rate_by_channel, silver.REJECTION_RATE_BY_CHANNEL_SQL),
+    "caption_language_coverage": (silver.caption_language_coverage, silver.CAPTION_LANGUAGE_COVERAGE_SQL),
+    "assemble_documents": (gold.assemble_documents, gold.ASSEMBLE_DOCUMENTS_SQL),
+    "match_entities": (gold.match_entities, gold.MATCH_ENTITIES_SQL),
+    "share_of_voice_entity": (gold.share_of_voice_entity, gold.SHARE_OF_VOICE_ENTITY_SQL),
+    "share_of_voice_bloc": (gold.share_of_voice_bloc, gold.SHARE_OF_VOICE_BLOC_SQL),
+    "entity_context": (gold.entity_context, gold.ENTITY_CONTEXT_SQL),
+    "mentions_by_channel": (gold.mentions_by_channel, gold.MENTIONS_BY_CHANNEL_SQL),
+    "label_entities": (gold.label_entities, gold.LABEL_ENTITIES_SQL),
+    "bloc_totals": (gold.bloc_totals, gold.BLOC_TOTALS_SQL),
+    "entity_ranking": (gold.entity_ranking, gold.ENTITY_RANKING_SQL),
+    "top_pairs": (gold.top_pairs, gold.TOP_PAIRS_SQL),
 }
 
 
