@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from captionflow.functions.times import parse_instant
 
 DESCRIPTION_CHARS = 500
+# Order of the latest fetch: time, then view count and title (greatest wins), then the other
+# fields, so that fully tied fetches are still resolved the same way every run.
+LATEST_ORDER = ("fetched_at", "view_count", "title", "duration_iso", "description", "like_count",
+                "comment_count", "category_id", "audio_language", "live_status", "tags_joined")
 FLAT_COLUMNS = ("video_id", "fetched_at", "title", "description", "published_at", "duration_iso",
                 "view_count", "like_count", "comment_count", "tags", "tags_joined",
                 "category_id", "audio_language", "live_status")
@@ -41,9 +45,9 @@ def flatten_video_metadata(raw: DataFrame) -> DataFrame:
 
 def latest_video_metadata(flat: DataFrame, as_of: Column) -> DataFrame:
     """The most recent fetch at or before ``as_of`` per video (ties: greater view count, then
-    greater title)."""
+    greater title, then the remaining fields in ``LATEST_ORDER``)."""
     rest = [c for c in FLAT_COLUMNS if c != "video_id"]
-    best = F.max_by(F.struct(*rest), F.struct("fetched_at", "view_count", "title"))
+    best = F.max_by(F.struct(*rest), F.struct(*LATEST_ORDER))
     return (flat.where(F.col("fetched_at") <= as_of)
             .groupBy("video_id").agg(best.alias("_m"))
             .select("video_id", *[F.col(f"_m.{c}").alias(c) for c in rest]))

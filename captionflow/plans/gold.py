@@ -11,6 +11,7 @@ from captionflow.operators import mentions as mn
 from captionflow.operators import reports as rp
 from captionflow.operators.listing import dedupe_listing
 from captionflow.plans.context import DEFAULT_AS_OF, Context
+from captionflow.plans.selection import DEDUPE_LISTING_SQL
 from captionflow.plans.silver import SILVER_SQL, build_silver
 from captionflow.sources import schemas
 from captionflow.sources.lake import Lake, read_or_empty, shared_work_root
@@ -257,3 +258,10 @@ SELECT r.domain, r.rank, r.entity_a, r.entity_b,
        r.co_mentions
 FROM ranked_pairs r WHERE r.rank <= 20
 """
+
+DAILY_MENTIONS_SQL = "WITH " + _GATED_SQL + """,
+days AS (SELECT video_id, CAST(timezone('UTC', published_at) AS DATE) AS day FROM (""" + DEDUPE_LISTING_SQL + """))
+SELECT m.domain, m.entity, d.day, count(*) AS mentions
+FROM matches m LEFT JOIN days d USING (video_id)
+GROUP BY m.domain, m.entity, d.day
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from captionflow.operators import listing as ls
 from captionflow.operators import monitoring as mo
 from captionflow.plans.context import DEFAULT_AS_OF, Context
+from captionflow.plans.selection import DEDUPE_LISTING_SQL
 from captionflow.sources.lake import Lake, shared_work_root
 
 
@@ -174,3 +175,10 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, lake_root: str | Non
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+DROPPED_LATE_UPLOADS_SQL = "WITH d AS (" + DEDUPE_LISTING_SQL + """)
+SELECT d.video_id, d.channel_id, d.published_at, d.first_landed_at, d.lateness_s, m.last_published_at AS mark
+FROM d JOIN channel_marks m USING (channel_id)
+WHERE d.published_at IS NOT NULL AND m.last_published_at IS NOT NULL AND m.last_published_at >= d.published_at
+  AND d.video_id NOT IN (SELECT video_id FROM ingest_ledger)
+"""

@@ -155,3 +155,57 @@ SELECT c.video_id, c.channel_id, c.published_at
 FROM cands c JOIN active a USING (channel_id)
 WHERE c.published_at >= TIMESTAMPTZ '2026-06-01 00:00:00+00' - to_days(a.lookback_days)
 """
+
+_COUNT_SQL = "coalesce(CASE WHEN regexp_full_match({c}, '[0-9]+') THEN TRY_CAST({c} AS BIGINT) END, 0)::BIGINT"
+
+_FLAT_SQL = f"""
+flat AS (
+  SELECT id AS video_id, fetched_at, coalesce(snippet.title, '') AS title,
+         substring(coalesce(snippet.description, ''), 1, 500) AS description,
+         {_parse_sql('snippet.publishedAt')} AS published_at,
+         coalesce(contentDetails.duration, '') AS duration_iso,
+         {_COUNT_SQL.format(c='statistics.viewCount')} AS view_count,
+         {_COUNT_SQL.format(c='statistics.likeCount')} AS like_count,
+         {_COUNT_SQL.format(c='statistics.commentCount')} AS comment_count,
+         coalesce(snippet.tags, []) AS tags, array_to_string(coalesce(snippet.tags, []), ',') AS tags_joined,
+         coalesce(snippet.categoryId, '') AS category_id, coalesce(snippet.defaultAudioLanguage, '') AS audio_language,
+         coalesce(snippet.liveBroadcastContent, 'none') AS live_status
+  FROM (SELECT DISTINCT * FROM video_meta_raw)),
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY fetched_at DESC, view_count DESC, title DESC, duration_iso DESC,
+                       description DESC, like_count DESC, comment_count DESC, category_id DESC, audio_language DESC,
+                       live_status DESC, tags_joined DESC) AS rn
+    FROM flat WHERE fetched_at <= TIMESTAMPTZ '2026-06-01 00:00:00+00') WHERE rn = 1)
+"""
+
+FLATTEN_VIDEO_METADATA_SQL = "WITH " + _FLAT_SQL + "SELECT * FROM flat"
+
+LATEST_VIDEO_METADATA_SQL = "WITH " + _FLAT_SQL + "SELECT * FROM latest"
+
+DROP_LIVE_SQL = "WITH " + _FLAT_SQL + "SELECT video_id, live_status FROM latest WHERE live_status NOT IN ('live', 'upcoming')"
+
+_SELECTION_SQL = _CANDIDATES_SQL + "," + _FLAT_SQL + """,
+settings AS (SELECT channel_id, domain, coalesce(max_videos, 5) AS max_videos FROM channel_config WHERE active IS NULL OR active),
+fresh AS (
+  SELECT c.* FROM cands c JOIN active a USING (channel_id) LEFT JOIN channel_marks m USING (channel_id)
+  WHERE (m.last_published_at IS NULL OR c.published_at > m.last_published_at)
+    AND c.published_at >= TIMESTAMPTZ '2026-06-01 00:00:00+00' - to_days(a.lookback_days)),
+capped AS (
+  SELECT * FROM (
+    SELECT f.*, s.max_videos,
+           row_number() OVER (PARTITION BY f.channel_id ORDER BY f.published_at DESC, f.video_id)::INTEGER AS rank
+    FROM fresh f JOIN settings s USING (channel_id)) WHERE rank <= max_videos),
+attached AS (
+  SELECT c.video_id, c.channel_id, c.published_at, l.title, l.live_status, l.duration_iso, l.view_count
+  FROM capped c JOIN latest l USING (video_id))
+"""
+
+CAP_PER_CHANNEL_SQL = "WITH " + _SELECTION_SQL + "SELECT video_id, channel_id, published_at, rank FROM capped"
+
+ATTACH_METADATA_SQL = "WITH " + _SELECTION_SQL + "SELECT * FROM attached"
+
+SELECT_NEW_UPLOADS_SQL = "WITH " + _SELECTION_SQL + """
+SELECT a.video_id, a.channel_id, s.domain, a.published_at, a.title
+FROM attached a JOIN settings s USING (channel_id) WHERE a.live_status NOT IN ('live', 'upcoming')
+"""

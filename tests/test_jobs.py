@@ -78,6 +78,14 @@ ORACLES = {
     "bloc_totals": (gold.bloc_totals, gold.BLOC_TOTALS_SQL),
     "entity_ranking": (gold.entity_ranking, gold.ENTITY_RANKING_SQL),
     "top_pairs": (gold.top_pairs, gold.TOP_PAIRS_SQL),
+    "flatten_video_metadata": (selection.flatten_video_metadata, selection.FLATTEN_VIDEO_METADATA_SQL),
+    "latest_video_metadata": (selection.latest_video_metadata, selection.LATEST_VIDEO_METADATA_SQL),
+    "drop_live": (selection.drop_live, selection.DROP_LIVE_SQL),
+    "cap_per_channel": (selection.cap_per_channel, selection.CAP_PER_CHANNEL_SQL),
+    "attach_metadata": (selection.attach_metadata, selection.ATTACH_METADATA_SQL),
+    "select_new_uploads": (selection.select_new_uploads, selection.SELECT_NEW_UPLOADS_SQL),
+    "dropped_late_uploads": (health.dropped_late_uploads, health.DROPPED_LATE_UPLOADS_SQL),
+    "daily_mentions": (gold.daily_mentions, gold.DAILY_MENTIONS_SQL),
 }
 
 
