@@ -23,8 +23,8 @@ from captionflow.operators import selection as sel
 from captionflow.operators import tracks as tr
 from captionflow.plans.context import DEFAULT_AS_OF, Context
 from captionflow.plans.gold import rebuild_gold
-from captionflow.plans.selection import fresh_candidates
-from captionflow.plans.silver import SILVER_COLUMNS, VERSIONS, read_silver
+from captionflow.plans.selection import SELECTION_STEPS_SQL, fresh_candidates
+from captionflow.plans.silver import SILVER_COLUMNS, SILVER_SQL, VERSIONS, read_silver
 from captionflow.sources import schemas
 from captionflow.sources.lake import CYCLE, Lake, shared_work_root
 
@@ -249,3 +249,100 @@ def content_change_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS
             .select("video_id", "channel_id", F.col("content_hash").alias("stored_hash"), "new_hash", "fetched_at"))
 
 
+
+
+# DuckDB statements for the cycle's steps at the default as_of, from the given ledger and
+# marks; the test suite compares the jobs above with them.
+_AS_OF_SQL = "TIMESTAMPTZ '2026-06-01 00:00:00+00'"
+_CYCLE_SQL = SELECTION_STEPS_SQL + "," + SILVER_SQL + f""",
+selected AS (
+  SELECT a.video_id, a.channel_id, s.domain, a.published_at, a.title
+  FROM attached a JOIN settings s USING (channel_id) WHERE a.live_status NOT IN ('live', 'upcoming')),
+rules AS (
+  SELECT video_id,
+         bool_or(clean_text <> '' AND (start IS NULL OR isnan(start) OR start < 0)) AS bad_start,
+         bool_or(clean_text <> '' AND (duration IS NULL OR isnan(duration) OR duration <= 0)) AS bad_duration
+  FROM cleaned GROUP BY video_id),
+facts AS (
+  SELECT c.video_id, len(c.segments) AS n_segments,
+         coalesce(list_bool_or(list_transform(c.segments, lambda s: s.text IS NULL)), false) AS has_null,
+         c.video_id IN (SELECT video_id FROM bad) AS rejected,
+         list_filter([CASE WHEN r.bad_start THEN 'start_ge_0' END, CASE WHEN r.bad_duration THEN 'duration_gt_0' END],
+                     lambda x: x IS NOT NULL) AS broken,
+         CASE WHEN list_bool_or(list_transform(c.segments, lambda s: s.text IS NULL)) THEN NULL
+              ELSE substr(sha256(array_to_string(list_transform(c.segments, lambda s: s.text), ' ')), 1, 16) END AS fp,
+         (SELECT count(*) FROM silver x WHERE x.video_id = c.video_id) AS silver_rows
+  FROM chosen c LEFT JOIN rules r USING (video_id)
+  WHERE c.video_id IN (SELECT video_id FROM selected)),
+judged AS (
+  SELECT s.video_id, s.channel_id, f.video_id IS NULL OR f.n_segments = 0 AS no_track, f.has_null, f.rejected, f.broken,
+         f.fp, f.silver_rows,
+         coalesce(l.status = 'INGESTED' AND (f.fp IS NULL OR f.fp = l.content_hash), false) AS same
+  FROM selected s LEFT JOIN facts f USING (video_id) LEFT JOIN ingest_ledger l USING (video_id)),
+outcomes AS (
+  SELECT video_id, channel_id,
+         CASE WHEN no_track OR has_null THEN 'failed' WHEN same THEN 'skipped' WHEN rejected THEN 'failed'
+              ELSE 'ingested' END AS outcome,
+         CASE WHEN no_track THEN 'sem legenda' WHEN has_null THEN 'legenda com texto nulo' WHEN same THEN NULL
+              WHEN rejected THEN substr('contrato violado: ' || array_to_string(broken, ', '), 1, 300) END AS error,
+         CASE WHEN no_track THEN NULL ELSE fp END AS content_hash,
+         CASE WHEN NOT no_track AND NOT has_null AND NOT same AND NOT rejected THEN silver_rows END::BIGINT AS transcript_len
+  FROM judged),
+next_cycle AS (SELECT coalesce(max(cycle_id), 0) + 1 AS cycle_id FROM cycle_runs),
+registered AS (
+  SELECT * FROM ingest_ledger
+  UNION ALL
+  SELECT s.video_id, s.channel_id, s.domain, s.published_at, s.title, 'DISCOVERED', NULL, 0, NULL,
+         {_AS_OF_SQL}, NULL, 0, NULL
+  FROM selected s WHERE s.video_id NOT IN (SELECT video_id FROM ingest_ledger)),
+updated AS (
+  SELECT r.video_id, r.channel_id, r.domain, r.published_at, r.title,
+         CASE o.outcome WHEN 'ingested' THEN 'INGESTED' WHEN 'failed' THEN 'FAILED' ELSE r.status END AS status,
+         CASE WHEN o.outcome = 'ingested' THEN o.content_hash ELSE r.content_hash END AS content_hash,
+         CASE WHEN o.outcome = 'ingested' THEN o.transcript_len ELSE r.transcript_len END AS transcript_len,
+         CASE WHEN o.outcome = 'ingested' THEN NULL WHEN o.outcome = 'failed' THEN substr(o.error, 1, 300)
+              ELSE r.error END AS error,
+         r.discovered_at,
+         CASE WHEN o.outcome = 'ingested' THEN {_AS_OF_SQL} ELSE r.ingested_at END AS ingested_at,
+         r.attempts + CASE WHEN o.outcome IN ('ingested', 'failed') THEN 1 ELSE 0 END AS attempts,
+         CASE WHEN o.outcome = 'ingested' THEN (SELECT cycle_id FROM next_cycle) ELSE r.ingest_cycle END AS ingest_cycle,
+         o.outcome
+  FROM registered r LEFT JOIN outcomes o USING (video_id))
+"""
+
+CLASSIFY_OUTCOMES_SQL = "WITH " + _CYCLE_SQL + "SELECT * FROM outcomes"
+
+DETECT_CHANGES_SQL = "WITH " + _CYCLE_SQL + """
+SELECT j.video_id, j.fp AS content_hash, l.status AS prior_status, l.content_hash AS prior_hash, NOT j.same AS changed
+FROM judged j LEFT JOIN ingest_ledger l USING (video_id) WHERE NOT j.no_track
+"""
+
+REGISTER_DISCOVERED_SQL = "WITH " + _CYCLE_SQL + "SELECT * FROM registered"
+
+MARK_INGESTED_SQL = "WITH " + _CYCLE_SQL + "SELECT * EXCLUDE (outcome) FROM updated WHERE outcome = 'ingested'"
+
+MARK_FAILED_SQL = "WITH " + _CYCLE_SQL + "SELECT * EXCLUDE (outcome) FROM updated WHERE outcome = 'failed'"
+
+ADVANCE_WATERMARKS_SQL = "WITH " + _CYCLE_SQL + f""",
+stats AS (
+  SELECT s.channel_id, max(s.published_at) AS max_pub, count(*) FILTER (WHERE o.outcome = 'ingested') AS n
+  FROM selected s JOIN outcomes o USING (video_id) GROUP BY s.channel_id HAVING n > 0)
+SELECT coalesce(m.channel_id, st.channel_id) AS channel_id,
+       CASE WHEN st.n IS NULL THEN m.last_published_at
+            ELSE greatest(coalesce(m.last_published_at, st.max_pub), coalesce(st.max_pub, m.last_published_at)) END AS last_published_at,
+       CASE WHEN st.n IS NULL THEN m.last_run_at ELSE {_AS_OF_SQL} END AS last_run_at,
+       CASE WHEN st.n IS NULL THEN m.videos_total ELSE coalesce(m.videos_total, 0) + st.n END::BIGINT AS videos_total
+FROM channel_marks m FULL OUTER JOIN stats st USING (channel_id)
+"""
+
+SUMMARIZE_CYCLE_SQL = "WITH " + _CYCLE_SQL + f""",
+counts AS (
+  SELECT channel_id, count(*) AS discovered, count(*) FILTER (WHERE outcome = 'ingested') AS ingested,
+         count(*) FILTER (WHERE outcome = 'skipped') AS skipped, count(*) FILTER (WHERE outcome = 'failed') AS failed
+  FROM outcomes GROUP BY channel_id)
+SELECT (SELECT cycle_id FROM next_cycle)::BIGINT AS cycle_id, {_AS_OF_SQL} AS run_at, c.name AS channel_name, c.channel_id,
+       c.domain, coalesce(k.discovered, 0)::BIGINT AS discovered, coalesce(k.ingested, 0)::BIGINT AS ingested,
+       coalesce(k.skipped, 0)::BIGINT AS skipped, coalesce(k.failed, 0)::BIGINT AS failed
+FROM channel_config c LEFT JOIN counts k USING (channel_id)
+WHERE c.active IS NULL OR c.active
+"""

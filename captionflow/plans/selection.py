@@ -185,7 +185,7 @@ LATEST_VIDEO_METADATA_SQL = "WITH " + _FLAT_SQL + "SELECT * FROM latest"
 
 DROP_LIVE_SQL = "WITH " + _FLAT_SQL + "SELECT video_id, live_status FROM latest WHERE live_status NOT IN ('live', 'upcoming')"
 
-_SELECTION_SQL = _CANDIDATES_SQL + "," + _FLAT_SQL + """,
+SELECTION_STEPS_SQL = _CANDIDATES_SQL + "," + _FLAT_SQL + """,
 settings AS (SELECT channel_id, domain, coalesce(max_videos, 5) AS max_videos FROM channel_config WHERE active IS NULL OR active),
 fresh AS (
   SELECT c.* FROM cands c JOIN active a USING (channel_id) LEFT JOIN channel_marks m USING (channel_id)
@@ -201,11 +201,11 @@ attached AS (
   FROM capped c JOIN latest l USING (video_id))
 """
 
-CAP_PER_CHANNEL_SQL = "WITH " + _SELECTION_SQL + "SELECT video_id, channel_id, published_at, rank FROM capped"
+CAP_PER_CHANNEL_SQL = "WITH " + SELECTION_STEPS_SQL + "SELECT video_id, channel_id, published_at, rank FROM capped"
 
-ATTACH_METADATA_SQL = "WITH " + _SELECTION_SQL + "SELECT * FROM attached"
+ATTACH_METADATA_SQL = "WITH " + SELECTION_STEPS_SQL + "SELECT * FROM attached"
 
-SELECT_NEW_UPLOADS_SQL = "WITH " + _SELECTION_SQL + """
+SELECT_NEW_UPLOADS_SQL = "WITH " + SELECTION_STEPS_SQL + """
 SELECT a.video_id, a.channel_id, s.domain, a.published_at, a.title
 FROM attached a JOIN settings s USING (channel_id) WHERE a.live_status NOT IN ('live', 'upcoming')
 """

@@ -86,6 +86,13 @@ ORACLES = {
     "select_new_uploads": (selection.select_new_uploads, selection.SELECT_NEW_UPLOADS_SQL),
     "dropped_late_uploads": (health.dropped_late_uploads, health.DROPPED_LATE_UPLOADS_SQL),
     "daily_mentions": (gold.daily_mentions, gold.DAILY_MENTIONS_SQL),
+    "classify_outcomes": (cycle.classify_outcomes, cycle.CLASSIFY_OUTCOMES_SQL),
+    "detect_changes": (cycle.detect_changes, cycle.DETECT_CHANGES_SQL),
+    "register_discovered": (cycle.register_discovered, cycle.REGISTER_DISCOVERED_SQL),
+    "mark_ingested": (cycle.mark_ingested, cycle.MARK_INGESTED_SQL),
+    "mark_failed": (cycle.mark_failed, cycle.MARK_FAILED_SQL),
+    "advance_watermarks": (cycle.advance_watermarks, cycle.ADVANCE_WATERMARKS_SQL),
+    "summarize_cycle": (cycle.summarize_cycle, cycle.SUMMARIZE_CYCLE_SQL),
 }
 
 
