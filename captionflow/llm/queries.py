@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from captionflow.llm import line_rules, sharding, staging
+from captionflow.llm import byte_bpe, line_rules, packing, sharding, staging, token_counts
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,3 +34,27 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure every document, and reject short, repetitive and boilerplate-only ones."""
     return line_rules.judge(_documents(spark, tables_dir)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def _tokenizer(name: str) -> str:
+    """Path of a public tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_counts_per_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than 512 tokens."""
+    docs = _documents(spark, tables_dir).select(
+        F.struct("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")).alias("row"), "text")
+    counted = token_counts.count_tokens(docs, _tokenizer("byte_bpe_50k.json"), key="row")
+    return counted.select("row.*", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document, decode it again, and keep checksums of both."""
+    return byte_bpe.round_trip(_documents(spark, tables_dir), _tokenizer("byte_bpe_50k.tiktoken"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into training sequences of 4096 tokens."""
+    return packing.pack_documents(_documents(spark, tables_dir), _tokenizer("word_bpe_49k.json")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

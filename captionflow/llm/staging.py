@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,3 +46,18 @@ def number_rows(df: DataFrame, group: str, key: str, into: str, bucket_rows: int
     return (spread.join(starts, [group, "_bucket"])
             .withColumn(into, F.col("_start") + F.row_number().over(inside) - 1)
             .drop("_bucket", "_start"))
+
+
+def text_batches(batches: Iterator[pa.RecordBatch], column: int = 1, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that the texts of each have ``most`` bytes or are a single row, since a
+    batch is counted in rows and some texts are very long."""
+    for batch in batches:
+        start = size = 0
+        for row, value in enumerate(batch.column(column)):
+            length = len(value.as_buffer() or b"")
+            if row > start and size + length > most:
+                yield batch.slice(start, row - start)
+                start, size = row, 0
+            size += length
+        if start < batch.num_rows:
+            yield batch.slice(start)
