@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from captionflow.llm import byte_bpe, line_rules, packing, sharding, staging, token_counts
+from captionflow.llm import byte_bpe, line_rules, near_duplicates, packing, sharding, staging, token_counts
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,3 +58,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 4096 tokens."""
     return packing.pack_documents(_documents(spark, tables_dir), _tokenizer("word_bpe_49k.json")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles."""
+    return near_duplicates.near_duplicates(_documents(spark, tables_dir), near_duplicates.Likeness(words=3, percent=85))
