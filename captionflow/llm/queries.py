@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from captionflow.llm import byte_bpe, line_rules, near_duplicates, packing, sharding, staging, token_counts
+from captionflow.llm import byte_bpe, line_rules, near_duplicates, packing, sharding, site_quality, staging, token_counts
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,3 +63,14 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_duplicates.near_duplicates(_documents(spark, tables_dir), near_duplicates.Likeness(words=3, percent=85))
+
+
+def good_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled documents; good means of high quality and not toxic."""
+    return spark.read.parquet(f"{tables_dir}/labels.parquet").select(
+        "doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int").alias("good"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reject poor and toxic documents, by their words and by the source and language they are from."""
+    return site_quality.classify(_documents(spark, tables_dir), good_labels(spark, tables_dir), F.col("source"), F.col("lang"))
