@@ -126,13 +126,18 @@ def common_lines(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 
 def judge(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Measure documents (``doc_id``, ``text``, ``source``; other columns pass through), list
-    their boilerplate lines in ``common_lines`` and decide ``kept``."""
+    """Measure documents (``doc_id``, ``text``, ``source``), list their boilerplate lines in
+    ``common_lines`` (null: none) and decide ``kept``.
+
+    The result is narrow and stored: a filter on it must not make Spark measure texts again.
+    """
+    docs = docs.select("doc_id", "source", "text")
     removed = common_lines(docs, rules).select(F.col("doc_id").alias("_id"), F.col("lines").alias("common_lines"))
     left = F.col("n_words") - F.coalesce(F.aggregate(
         "common_lines", F.lit(0).cast("long"), lambda n, x: n + x["words"]), F.lit(0))
-    return (measure(docs, rules).join(removed, F.col("doc_id") == F.col("_id"), "left").drop("_id")
-            .withColumn("kept", ~F.col("base_failed") & (left >= rules.min_words)))
+    judged = (measure(docs, rules).drop("source", "text").join(removed, F.col("doc_id") == F.col("_id"), "left").drop("_id")
+              .withColumn("kept", ~F.col("base_failed") & (left >= rules.min_words)))
+    return Workspace(docs.sparkSession, "line-rules").save(judged, "judged")
 
 
 def without_lines(text: Column, removed: Column) -> Column:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from captionflow.llm import byte_bpe, line_rules, near_duplicates, packing, sharding, site_quality, staging, token_counts
+from captionflow.llm import byte_bpe, line_rules, near_duplicates, packing, sharding, site_quality, staging, style_tree, token_counts, vector_search
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,3 +74,14 @@ def good_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reject poor and toxic documents, by their words and by the source and language they are from."""
     return site_quality.classify(_documents(spark, tables_dir), good_labels(spark, tables_dir), F.col("source"), F.col("lang"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return vector_search.nearest(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
+    return style_tree.main_text(pages).withColumn("n_chars", F.length("text").cast("long"))

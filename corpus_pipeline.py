@@ -17,10 +17,14 @@ from captionflow.llm.staging import Workspace
 
 def follow_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, and boilerplate lines from the others."""
-    judged = line_rules.judge(docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")).where("kept")
-    text = line_rules.without_lines(F.col("row.text"), F.col("common_lines"))
-    return (judged.select(F.col("row").withField("text", text).alias("row"))
-            .select(F.col("row").withField("n_chars", F.length("row.text").cast("long")).alias("row")).select("row.*"))
+    changes = (line_rules.judge(docs).where(~F.col("kept") | F.col("common_lines").isNotNull())
+               .select(F.col("doc_id").alias("_judged_id"), F.struct("kept", "common_lines").alias("_change"))
+               .dropDuplicates(["_judged_id"]))
+    text = line_rules.without_lines(F.col("text"), F.col("_change.common_lines"))
+    return (docs.join(changes, F.col("doc_id") == F.col("_judged_id"), "left")
+            .where(F.coalesce("_change.kept", F.lit(True)))
+            .withColumn("n_chars", F.when(F.col("_change").isNull(), F.col("n_chars")).otherwise(F.length(text).cast("long")))
+            .withColumn("text", text).select(docs.columns))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -41,8 +41,9 @@ def test_boilerplate_goes_and_copies_stay(spark):
     out = line_rules.judge(docs, Rules(max_line_documents=4))
     kept = {r.doc_id for r in out.where("kept").collect()}
     assert kept == {r[0] for r in rows} - {10}
-    cleaned = {r.doc_id: r.t for r in out.select("doc_id", line_rules.without_lines(
-        out["text"], out["common_lines"]).alias("t")).collect()}
+    joined = docs.join(out.select("doc_id", "common_lines"), "doc_id")
+    cleaned = {r.doc_id: r.t for r in joined.select("doc_id", line_rules.without_lines(
+        joined["text"], joined["common_lines"]).alias("t")).collect()}
     assert cleaned[0] == prose(0, 80) and cleaned[11].startswith("Subscribe") and cleaned[20] == rows[8][1]
 
 
