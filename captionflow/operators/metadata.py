@@ -19,7 +19,7 @@ FLAT_COLUMNS = ("video_id", "fetched_at", "title", "description", "published_at"
 
 def _count(text: Column) -> Column:
     """A count given as text: decimal digits read as bigint, anything else 0."""
-    return F.coalesce(F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint")), F.lit(0).cast("bigint"))
+    return F.coalesce(F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint")), F.lit(0).cast("bigint"))
 
 
 def flatten_video_metadata(raw: DataFrame) -> DataFrame:

@@ -28,18 +28,16 @@ def _keyed(df: DataFrame) -> DataFrame:
 def write_gold(lake: Lake, mentions: DataFrame, pairs: DataFrame, domains: DataFrame) -> None:
     """Replace both gold tables for every domain in ``domains``, whole.
 
-    Domains with rows are replaced by one dynamic-overwrite write per table; domains without
-    any get an empty typed table in their folder, so stale rows never survive.
+    Domains with rows are replaced by one dynamic-overwrite write per table; domains without any
+    in that table get an empty typed table in their folder, so stale rows never survive.
     """
     for name, df in (("mentions", mentions), ("co_mentions", pairs)):
         (_keyed(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(DOMAIN_KEY).parquet(lake.path("gold", name)))
-    present = mentions.select("domain").union(pairs.select("domain")).distinct()
-    empty = [r[DOMAIN_KEY] for r in _keyed(domains.join(present, "domain", "left_anti")).select(DOMAIN_KEY).collect()]
-    for name, schema in GOLD_TABLES.items():
-        for key in empty:
-            (lake.spark.createDataFrame([], schema).write.mode("overwrite")
-             .parquet(lake.path("gold", name, f"{DOMAIN_KEY}={key}")))
+        empty = _keyed(domains.join(df.select("domain").distinct(), "domain", "left_anti"))
+        for row in empty.select(DOMAIN_KEY).collect():
+            (lake.spark.createDataFrame([], GOLD_TABLES[name]).write.mode("overwrite")
+             .parquet(lake.path("gold", name, f"{DOMAIN_KEY}={row[DOMAIN_KEY]}")))
 
 
 def read_gold(lake: Lake, name: str = "mentions") -> DataFrame:

@@ -156,7 +156,8 @@ BRONZE_SCHEMA = T.StructType([*schemas.CAPTION_TRACKS.fields, T.StructField("row
 
 
 def _row_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("row_key", F.sha2(F.to_json(F.struct("video_id", "language", "fetched_at", "segments")), 256))
+    return df.withColumn("row_key", F.sha2(F.to_json(F.struct(
+        "video_id", "language", F.unix_micros("fetched_at").alias("fetched_at"), "segments")), 256))
 
 
 def read_bronze(lake: Lake) -> DataFrame:

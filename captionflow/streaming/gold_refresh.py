@@ -23,9 +23,8 @@ from captionflow.sources.lake import CYCLE, Lake, shared_work_root
 
 def refresh_batch(ctx: Context, lake: Lake, batch: DataFrame, batch_id: int) -> None:
     cycle = int(batch_id) + 1
-    landed = batch.where(F.col("fetched_at") <= ctx.as_of)
-    land_bronze(lake, landed, landing_id=cycle)
-    touched = landed.select("video_id").distinct()
+    land_bronze(lake, batch, landing_id=cycle)  # later fetches too: a run with a later as_of reads them
+    touched = batch.select("video_id").distinct()
     bronze = read_bronze(lake).join(touched, "video_id", "left_semi")
     prefs = ctx.video_prefs.join(touched, "video_id", "left_semi")
     chosen = tr.pick_caption_track(bronze, prefs, ctx.as_of)

@@ -40,3 +40,29 @@ def test_gold_is_replaced_per_domain_and_empty_domains_are_emptied(spark, lake_r
     assert sorted((r.domain, r.entity, r.mentions) for r in got.collect()) == [("geopolitica", "russia", 3)]
     assert got.where(F.col("refreshed_at").isNull()).count() == 0
     assert read_gold(lake, "co_mentions").count() == 1
+
+
+def test_gold_drops_the_pairs_of_a_domain_that_has_none_left(spark, lake_root):
+    from captionflow.plans.gold import GOLD_TABLES, read_gold, write_gold
+    from captionflow.sources.lake import Lake
+    lake = Lake(spark, lake_root)
+    mentions = spark.createDataFrame([("news", "china", 2)], GOLD_TABLES["mentions"])
+    pairs = spark.createDataFrame([("news", "china", "russia", 1)], GOLD_TABLES["co_mentions"])
+    domains = mentions.select("domain")
+    write_gold(lake, mentions, pairs, domains)
+    assert read_gold(lake, "co_mentions").count() == 1
+    write_gold(lake, mentions, pairs.limit(0), domains)
+    assert read_gold(lake, "co_mentions").count() == 0 and read_gold(lake, "mentions").count() == 1
+
+
+def test_fetches_half_a_millisecond_apart_are_both_stored(spark, lake_root):
+    from datetime import datetime, timedelta
+
+    from captionflow.plans.silver import land_bronze, read_bronze
+    from captionflow.sources import schemas
+    from captionflow.sources.lake import Lake
+    lake, first = Lake(spark, lake_root), datetime(2026, 5, 1)
+    for n in (0, 1, 1):
+        land_bronze(lake, spark.createDataFrame(
+            [("v", "pt", first + timedelta(microseconds=500 * n), [("oi", 0.0, 1.0)])], schemas.CAPTION_TRACKS), n + 1)
+    assert read_bronze(lake).count() == 2

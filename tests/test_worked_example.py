@@ -49,8 +49,8 @@ def test_reports(spark):
     _, _, matches, dterms = _matches(spark)
     labelled = rp.label_entities(mn.mention_counts(matches), labels(spark))
     blocs = {r.bloc: (r.mentions, r.share) for r in rp.bloc_totals(labelled).collect()}
-    assert blocs == {"BRICS+": (3, 0.375), "OTAN / Ocidente": (2, 0.25), "Leste Europeu (Conflito)": (1, 0.125),
-                     "Oriente Médio / Eixo": (1, 0.125), "Outros / Global": (1, 0.125)}
+    assert blocs == {"Bloco Sul": (3, 0.375), "Bloco Norte": (2, 0.25), "Bloco Leste": (1, 0.125),
+                     "Bloco Centro": (1, 0.125), "Outros / Global": (1, 0.125)}
     ranking = {(r.english_name, r.display_name): r.mentions for r in rp.entity_ranking(labelled).collect()}
     assert len(ranking) == 6
     assert ranking[("United States", "Eua")] == 1 and ranking[("United States", "Estados Unidos")] == 1
@@ -59,7 +59,7 @@ def test_reports(spark):
     assert sov == {"russia": 7.0, "estados unidos": 6.0, "eua": 6.0, "ucrania": 4.0, "china": 3.0, "ira": 2.0,
                    "paquistao": 2.0}
     sob = {r.bloc: r.seconds for r in mn.share_of_voice_bloc(matches, labels(spark)).collect()}
-    assert sob["OTAN / Ocidente"] == 6.0
+    assert sob["Bloco Norte"] == 6.0
     silver, _, _, _ = _matches(spark)
     ctx = {(r.entity, r.term): r.segments for r in mn.entity_context(matches, mn.segment_term_hits(silver, dterms)).collect()}
     assert ctx == {("russia", "acordo"): 1, ("ucrania", "acordo"): 1}

@@ -28,17 +28,17 @@ PUBLISHED = {"v1": "2026-05-20T10:00:00Z", "v2": "2026-05-21T10:00:00Z",
 
 # Entity labels for the example (blocs and names invented for the test).
 LABELS = [
-    ("russia", "Russia", "Rússia", "BRICS+"),
-    ("china", "China", "China", "BRICS+"),
-    ("eua", "United States", None, "OTAN / Ocidente"),
-    ("estados unidos", "United States", "Estados Unidos", "OTAN / Ocidente"),
-    ("ucrania", "Ukraine", "Ucrânia", "Leste Europeu (Conflito)"),
-    ("ira", "Iran", "Irã", "Oriente Médio / Eixo"),
-    ("israel", "Israel", "Israel", "Oriente Médio / Eixo"),
+    ("russia", "Russia", "Rússia", "Bloco Sul"),
+    ("china", "China", "China", "Bloco Sul"),
+    ("eua", "United States", None, "Bloco Norte"),
+    ("estados unidos", "United States", "Estados Unidos", "Bloco Norte"),
+    ("ucrania", "Ukraine", "Ucrânia", "Bloco Leste"),
+    ("ira", "Iran", "Irã", "Bloco Centro"),
+    ("israel", "Israel", "Israel", "Bloco Centro"),
     ("paquistao", None, "Paquistão", None),
-    ("brasil", "Brazil", "Brasil", "BRICS+"),
+    ("brasil", "Brazil", "Brasil", "Bloco Sul"),
     ("argentina", "Argentina", "Argentina", None),
-    ("africa do sul", "South Africa", "África do Sul", "BRICS+"),
+    ("africa do sul", "South Africa", "África do Sul", "Bloco Sul"),
 ]
 
 
