@@ -10,6 +10,8 @@ rewrites exactly what cycle N wrote and reads nothing it writes)::
     ledger/cycle_id=<n>/                     full ledger snapshot after the cycle
     marks/cycle_id=<n>/                      full channel-mark snapshot after the cycle
     audit/cycle_id=<n>/                      row audit of the cycle
+    listing/, progress/                      rows and windows of each micro-batch of a stream
+    pending_runs/cycle_id=<n>/               run log of a cycle that has not finished yet
     runs/cycle_id=<n>/                       run log; written last, it marks the cycle finished
     gold/mentions/domain=<d>/, gold/co_mentions/domain=<d>/   replaced per domain
 """
@@ -96,7 +98,8 @@ class Lake:
         return self.read_table("runs", schemas.RUNS).select(CYCLE).distinct()
 
     def latest_finished_below(self, cycle_id: int) -> int | None:
-        """Greatest finished cycle id below ``cycle_id`` (one scalar), None on a fresh lake."""
-        row = (self.read_table("runs", schemas.RUNS).where(F.col(CYCLE) < F.lit(int(cycle_id)))
-               .agg(F.max(CYCLE).alias("m")).first())
+        """Greatest finished cycle id below ``cycle_id`` with a stored ledger (one scalar), None on a
+        fresh lake.  Streams and replays store the ledger only after the last window of a batch."""
+        stored = self.read_table("ledger", schemas.LEDGER).where(F.col(CYCLE) < F.lit(int(cycle_id))).select(CYCLE).distinct()
+        row = stored.join(self.finished_cycles(), CYCLE, "left_semi").agg(F.max(CYCLE).alias("m")).first()
         return None if row is None or row["m"] is None else int(row["m"])

@@ -1,6 +1,7 @@
 """Streaming jobs over landing folders built by the tests from the landed tables."""
 
 import os
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from captionflow.operators import listing as ls
 from captionflow.plans import gold, history
 from captionflow.plans.context import Context
+from captionflow.sources import schemas
 from captionflow.sources.lake import Lake
 from captionflow.streaming import dedupe, gold_refresh, ingest
 
@@ -67,8 +69,29 @@ def test_stream_ingest_matches_a_single_batch(spark, tiny, tmp_path):
     assert runs.where("discovered <> ingested + skipped + failed").count() == 0
 
 
+def test_late_rows_and_repeated_batches_end_in_the_same_state(spark, tiny, tmp_path):
+    ctx = Context(spark, tiny)
+    ctx.tables.ledger = lambda: spark.createDataFrame([], schemas.LEDGER)
+    ctx.tables.marks = lambda: spark.createDataFrame([], schemas.MARKS)
+    last = history.STREAM_ORIGIN + timedelta(days=3)
+    listing = ctx.listing.where(F.col("landed_at") < F.lit(last)).cache()
+    late = F.pmod("poll_id", F.lit(5)) == 0
+    whole, parts = Lake(spark, str(tmp_path / "whole")), Lake(spark, str(tmp_path / "parts"))
+    ingest.process_listing_batch(ctx, whole, listing, 0)
+    for number, rows in enumerate((listing.where(~late), listing.where(late), listing.where(late))):
+        ingest.process_listing_batch(ctx, parts, rows, min(number, 1))
+
+    def state(lake):
+        end = lake.read_table("progress", ingest.PROGRESS).agg(F.max("last_window")).first()[0]
+        assert lake.latest_finished_below(end + 1) == end
+        tables = [lake.read_cycle("ledger", end, schemas.LEDGER), lake.read_cycle("marks", end, schemas.MARKS),
+                  lake.read_table("runs", _runs_schema()), gold.read_gold(lake).drop("refreshed_at")]
+        return [sorted(map(str, table.collect())) for table in tables]
+    expected = state(whole)
+    assert all(expected) and state(parts) == expected
+
+
 def _runs_schema():
-    from captionflow.sources import schemas
     return schemas.without(schemas.RUNS, "run_id")
 
 
