@@ -3,7 +3,7 @@
 Texts are sets of word shingles.  Each set is hashed by many universal hash functions, of which the
 minima are kept; texts that agree in all minima of some band meet in a bucket.  In each bucket every
 text is compared with a leader instead of with all others.  A pair counts only if the full shingle sets are as similar as asked.  Buckets that still
-hold several components are then searched for links between them, by signature and again by full
+hold several components are then searched for links between them, by signature and then by full
 sets, so that no link is missed for want of the right leader.  Groups are the connected components.
 
 With 30 bands of 5 minima, two texts with a similarity of 0.8 share no bucket once in 150,000 times.
@@ -27,7 +27,7 @@ from captionflow.llm.staging import Workspace, text_batches
 
 BANDS, ROWS = 30, 5
 MINIMA = BANDS * ROWS
-BLOCK = 4096
+BLOCK, BLOCK_SHINGLES = 4096, 4_000_000
 _random = np.random.default_rng(20_240_601)
 _FACTOR = _random.integers(0, 1 << 32, (MINIMA, 1), np.uint32) | np.uint32(1)
 _SHIFT = _random.integers(0, 1 << 32, (MINIMA, 1), np.uint32)
@@ -111,10 +111,10 @@ def _sets(docs: DataFrame, ids: DataFrame, like: Likeness) -> DataFrame:
     return source.mapInArrow(run, "id long, found binary").dropDuplicates(["id"])
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, like: Likeness, work: Workspace, name: str) -> DataFrame:
+def _confirmed(docs: DataFrame, pairs: DataFrame, like: Likeness, work: Workspace) -> DataFrame:
     """The pairs ``a``-``b`` whose full sets are similar enough."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = work.save(_sets(docs, ids, like), f"{name}-sets")
+    sets = work.save(_sets(docs, ids, like), "led-sets")
     both = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
             .select("a", "b", "left", "right"))
 
@@ -129,32 +129,49 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, like: Likeness, work: Workspac
     return both.mapInArrow(run, "a long, b long")
 
 
-def _unled(buckets: DataFrame, groups: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
-    """Pairs of alike signatures within a bucket but in different components.
+def _unled(docs: DataFrame, buckets: DataFrame, groups: DataFrame, texts: DataFrame, like: Likeness, work: Workspace) -> DataFrame:
+    """Links ``a``-``b`` between texts of one bucket that are in different components.
 
-    A bucket is compared in blocks of a few thousand texts, each pair of blocks by itself.
+    A bucket is compared in blocks of bounded size, each pair of blocks by itself.  Signatures leave few
+    pairs, and those are compared by their full sets on the spot.  Only links that join two components
+    are returned, so there are fewer of them than texts, however large the bucket.
     """
-    rows = (buckets.join(groups.withColumnRenamed("node", "id"), "id", "left")
-            .select("id", "bucket", F.coalesce("root", "id").alias("root")))
-    mixed = (rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("x"), F.max("root").alias("y"))
-             .where("n > 2 and x != y").select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    rows = (buckets.join(groups.withColumnRenamed("node", "id"), "id", "left").join(texts.select("id", "n_shingles"), "id")
+            .select("id", "bucket", F.coalesce("root", "id").alias("root"), "n_shingles"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    mixed = (rows.groupBy("bucket").agg(blocks.alias("blocks"), F.count("*").alias("n"), F.min("root").alias("x"),
+                                        F.max("root").alias("y"), F.bit_xor(F.xxhash64("id")).alias("members"))
+             .where("n > 2 and x != y")
+             .groupBy("n", "members").agg(F.min(F.struct("bucket", "blocks")).alias("one"))  # equal buckets once
+             .select("one.*"))
+    chosen = work.save(rows.join(mixed, "bucket").drop("n_shingles"), "mixed-buckets")
+    sets = work.save(_sets(docs, chosen.select(F.col("id").alias("doc_id")).distinct(), like), "mixed-sets")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = (rows.join(mixed, "bucket").join(texts.select("id", "signature"), "id").withColumn("own", own)
+    dealt = (chosen.join(texts.select("id", "signature"), "id").join(sets, "id").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "root", "signature"))
+             .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "root", "signature", "found"))
     share = like.percent / 100
     least = MINIMA * share - 6 * math.sqrt(MINIMA * share * (1 - share))
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         marks = np.frombuffer(b"".join(block["signature"]), np.uint8).reshape(-1, MINIMA)
-        ids, roots, own = (block[c].to_numpy() for c in ("id", "root", "own"))
+        sets = [np.frombuffer(packed, np.uint64) for packed in block["found"]]
+        sizes = np.array([len(x) for x in sets])
+        ids, roots, own = block["id"].to_numpy(), block["root"].to_numpy().copy(), block["own"].to_numpy()
         low, high = np.flatnonzero(own == block["low"].iat[0]), np.flatnonzero(own == block["high"].iat[0])
-        found = []
+        links = []
         for row in low:
             near = high[roots[high] != roots[row]]
             near = near[(marks[near] == marks[row]).sum(axis=1) >= least]
-            found += [(max(ids[row], other), min(ids[row], other)) for other in ids[near]]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+            if len(near):
+                theirs, mine = np.concatenate([sets[x] for x in near]), sets[row]
+                same = mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs
+                shared = np.add.reduceat(same.astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
+                for other in near[100 * shared >= like.percent * (sizes[near] + len(mine) - shared)]:
+                    if roots[other] != roots[row]:
+                        links.append((max(ids[row], ids[other]), min(ids[row], ids[other])))
+                        roots[roots == roots[other]] = roots[row]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
     return dealt.groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long").distinct()
 
 
@@ -166,9 +183,9 @@ def near_duplicates(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     """
     work = Workspace(docs.sparkSession, "near-duplicates")
     marked = work.save(signatures(docs, like), "signatures")
-    one = F.min(F.struct("doc_id", "signature", "bands"))
+    one = F.min(F.struct("doc_id", "n_shingles", "signature", "bands"))
     texts = work.save(marked.where("content is not null and doc_id is not null").groupBy("content").agg(one.alias("x"))
-                      .select("content", F.col("x.doc_id").alias("id"), "x.signature", "x.bands"), "texts")
+                      .select("content", F.col("x.doc_id").alias("id"), "x.n_shingles", "x.signature", "x.bands"), "texts")
 
     buckets = texts.select("id", F.posexplode("bands").alias("band", "bucket"))
     rank = F.xxhash64("id", F.col("band") % 3)  # a few different leaders for the same group
@@ -177,13 +194,12 @@ def near_duplicates(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     shared = work.save(buckets.join(leaders, "bucket").select("id", "bucket", "leader"), "buckets")
     pairs = work.save(shared.where("id != leader").select(
         F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct(), "pairs")
-    links = work.save(_confirmed(docs, pairs, like, work, "led"), "links")
+    links = work.save(_confirmed(docs, pairs, like, work), "links")
     groups = connected_components(links, work, "groups")
 
-    more = work.save(_unled(shared.select("id", "bucket"), groups, texts, like).join(pairs, ["a", "b"], "left_anti"), "more-pairs")
+    more = work.save(_unled(docs, shared.select("id", "bucket"), groups, texts, like, work), "more-links")
     if not more.isEmpty():
-        links = links.union(_confirmed(docs, more, like, work, "unled"))
-        groups = connected_components(links, work, "all-groups")
+        groups = connected_components(links.union(more), work, "all-groups")
 
     rooted = (texts.select("content", "id").join(groups, F.col("id") == F.col("node"), "left")
               .select("content", F.coalesce("root", "id").alias("root")))

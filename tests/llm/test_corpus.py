@@ -23,6 +23,25 @@ def test_near_duplicates_with_odd_rows(spark):
     assert found == {5: (5, True), 9: (5, False), 7: (5, False), 1: (1, True), 2: (2, True), 3: (3, True), 4: (3, False)}
 
 
+def test_near_duplicates_agree_with_comparing_all_pairs(spark):
+    random, texts = np.random.default_rng(3), []
+    for family in range(3):
+        for _ in range(30):  # copies with up to seven other words: some are alike enough, some only through others
+            words = [f"f{family}w{i}" for i in range(120)]
+            for at in random.choice(120, random.integers(0, 8)):
+                words[at] = f"new{random.integers(1 << 40)}"
+            texts.append(words)
+    sets, root = [{tuple(w[i:i + 3]) for i in range(118)} for w in texts], list(range(90))
+    for a in range(90):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if x == high else x for x in root]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, Likeness(3, 85)).collect()}
+    assert [found[i] for i in range(90)] == root and 3 < len(set(root)) < 80
+
+
 def test_nearest_vectors(spark):
     points = np.random.default_rng(1).normal(size=(300, 16))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
