@@ -207,3 +207,33 @@ def daily_mentions(matches: DataFrame, video_days: DataFrame) -> DataFrame:
     """Mentions per (domain, entity, UTC publication day of the video); day may be null."""
     return (matches.join(video_days.select("video_id", "day"), "video_id", "left")
             .groupBy("domain", "entity", "day").agg(F.count(F.lit(1)).alias("mentions")))
+
+
+def mention_surges(daily: DataFrame, window: int = 7) -> DataFrame:
+    """Mentions per day, their average over the ``window`` calendar days before (``baseline``; days
+    without mentions count as 0) and the ratio of both (``surge``; null without a baseline)."""
+    before = Window.partitionBy("domain", "entity").orderBy(F.unix_date("day")).rangeBetween(-window, -1)
+    return (daily.where(F.col("day").isNotNull())
+            .withColumn("baseline", F.coalesce(F.sum("mentions").over(before), F.lit(0)) / float(window))
+            .withColumn("surge", F.when(F.col("baseline") > 0, F.col("mentions") / F.col("baseline")))
+            .select("domain", "entity", "day", "mentions", "baseline", "surge"))
+
+
+def entity_first_seen(matches: DataFrame, published: DataFrame) -> DataFrame:
+    """The earliest-published video naming each entity; ``matches`` carries channel_id.  Videos
+    without a publish time come last, ties go to the smallest video_id."""
+    videos = matches.select("domain", "entity", "video_id", "channel_id").distinct()
+    order = F.struct(F.col("published_at").isNull().alias("unknown"), "published_at", "video_id", "channel_id")
+    return (videos.join(published, "video_id", "left").groupBy("domain", "entity").agg(F.min(order).alias("_f"))
+            .select("domain", "entity", F.to_date("_f.published_at").alias("first_day"), "_f.published_at",
+                    "_f.channel_id", "_f.video_id"))
+
+
+def channel_topic_mix(gated: DataFrame, channels: DataFrame) -> DataFrame:
+    """Topic-gated videos per channel and matched term, and their share of the channel's gated videos."""
+    videos = gated.select("video_id", "matched_terms").join(channels.select("video_id", "channel_id"), "video_id")
+    totals = videos.groupBy("channel_id").agg(F.count(F.lit(1)).alias("gated_videos"))
+    per = (videos.select("channel_id", F.explode("matched_terms").alias("term"))
+           .groupBy("channel_id", "term").agg(F.count(F.lit(1)).alias("videos")))
+    return per.join(totals, "channel_id").select(
+        "channel_id", "term", "videos", "gated_videos", (F.col("videos") / F.col("gated_videos")).alias("share"))

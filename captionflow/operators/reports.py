@@ -53,3 +53,25 @@ def top_pairs(pairs: DataFrame, labels: DataFrame, k: int = TOP_PAIRS) -> DataFr
         F.coalesce("_da", capitalize_first(F.col("entity_a"))).alias("display_a"),
         F.coalesce("_db", capitalize_first(F.col("entity_b"))).alias("display_b"),
         "co_mentions"))
+
+
+def _most(counts: DataFrame, name: str, n: str, into: str, into_n: str) -> DataFrame:
+    """The name with the greatest count per domain and entity, ties to the smallest name."""
+    best = F.min(F.struct((-F.col(n)).alias("n"), F.col(name).alias("name")))
+    return (counts.groupBy("domain", "entity").agg(best.alias("_b"))
+            .select("domain", "entity", F.col("_b.name").alias(into), (-F.col("_b.n")).alias(into_n)))
+
+
+def entity_briefing(voice: DataFrame, labels: DataFrame, pairs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Share of voice per entity with its bloc, the entity it shares the most segments with and the
+    trigger term it occurs with most (null and 0 where there is none)."""
+    sides = pairs.select("domain", F.explode(F.array(
+        F.struct(F.col("entity_a").alias("entity"), F.col("entity_b").alias("partner")),
+        F.struct(F.col("entity_b").alias("entity"), F.col("entity_a").alias("partner")))).alias("_s"), "co_mentions")
+    partner = _most(sides.select("domain", "_s.*", "co_mentions"), "partner", "co_mentions", "top_partner", "partner_segments")
+    term = _most(terms, "term", "segments", "top_term", "term_segments")
+    return (voice.join(labels.select("entity", "bloc"), "entity", "left")
+            .join(partner, ["domain", "entity"], "left").join(term, ["domain", "entity"], "left")
+            .select("domain", "entity", F.coalesce("bloc", F.lit(DEFAULT_BLOC)).alias("bloc"), "minutes", "share",
+                    "top_partner", F.coalesce("partner_segments", F.lit(0)).cast("bigint").alias("partner_segments"),
+                    "top_term", F.coalesce("term_segments", F.lit(0)).cast("bigint").alias("term_segments")))

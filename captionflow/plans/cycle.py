@@ -57,12 +57,12 @@ class CyclePlan:
     runs: DataFrame
 
     def persist(self) -> "CyclePlan":
-        for df in (self.selected, self.facts, self.outcomes):
+        for df in (self.facts, self.outcomes):
             df.persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
     def unpersist(self) -> None:
-        for df in (self.selected, self.facts, self.outcomes):
+        for df in (self.facts, self.outcomes):
             df.unpersist()
 
 
@@ -74,6 +74,17 @@ def backfill_selection(ctx: Context) -> DataFrame:
         "video_id", "channel_id", "domain", "published_at", "title")
 
 
+def _stored(ctx: Context, selected: DataFrame) -> DataFrame:
+    """The selection as a table in the shared work folder.
+
+    It is read several times.  Its stored size also lets Spark broadcast a small selection, so that
+    caption tracks of other videos are dropped before any shuffle.
+    """
+    path = f"{shared_work_root(ctx.spark, 'selection')}/selected"
+    selected.write.parquet(path)
+    return ctx.spark.read.schema(selected.schema).parquet(path)
+
+
 def plan_cycle(ctx: Context, ledger: DataFrame, marks: DataFrame, cycle_id: int,
                backfill: bool = False) -> CyclePlan:
     as_of = ctx.as_of
@@ -83,6 +94,7 @@ def plan_cycle(ctx: Context, ledger: DataFrame, marks: DataFrame, cycle_id: int,
     else:
         selected = sel.select_new_uploads(ctx.candidates, marks, ctx.active, ctx.latest_meta,
                                           as_of, ctx.cap_bound)
+    selected = _stored(ctx, selected)
     prefs = ctx.video_prefs.join(selected.select("video_id"), "video_id", "left_semi")
     tracks = ctx.tables.tracks().join(selected.select("video_id"), "video_id", "left_semi")
     chosen = tr.pick_caption_track(tracks, prefs, as_of)
@@ -105,6 +117,11 @@ def seed_state(ctx: Context, lake: Lake, cycle_id: int) -> tuple[DataFrame, Data
             lake.read_cycle("marks", prior, schemas.MARKS).drop(CYCLE))
 
 
+def latest_state(ctx: Context, lake: Lake) -> tuple[DataFrame, DataFrame]:
+    """Ledger and marks as they stand after the latest finished cycle."""
+    return seed_state(ctx, lake, 1 << 62)
+
+
 def execute_cycle(ctx: Context, lake: Lake, cycle_id: int, backfill: bool = False,
                   keep_outcomes: bool = False) -> DataFrame:
     """Run one cycle into the lake and return its run log read back (or, with
@@ -125,6 +142,7 @@ def execute_cycle(ctx: Context, lake: Lake, cycle_id: int, backfill: bool = Fals
             "video_id", "domain", (~F.col("rejected")).alias("accepted"), "silver_rows"))
         lake.write_cycle("ledger", cycle_id, plan.ledger)
         lake.write_cycle("marks", cycle_id, plan.marks)
+        lake.write_cycle("pending_runs", cycle_id, plan.runs)
         if keep_outcomes:
             lake.write_cycle("outcomes", cycle_id, plan.outcomes.select(
                 "video_id", "channel_id", "outcome", "content_hash",
@@ -135,10 +153,11 @@ def execute_cycle(ctx: Context, lake: Lake, cycle_id: int, backfill: bool = Fals
     visible = new_ledger.where(F.col("ingest_cycle").isNotNull()).select(
         "video_id", F.col("ingest_cycle").alias(CYCLE))
     rebuild_gold(ctx, lake, read_silver(lake, visible=visible).select(*SILVER_COLUMNS))
-    lake.write_cycle("runs", cycle_id, plan.runs)
+    log = schemas.without(schemas.RUNS, "run_id")
+    lake.write_cycle("runs", cycle_id, lake.read_cycle("pending_runs", cycle_id, log))
     if keep_outcomes:
         return lake.read_cycle("outcomes", cycle_id, OUTCOMES).drop(CYCLE)
-    return lake.read_cycle("runs", cycle_id, schemas.without(schemas.RUNS, "run_id"))
+    return lake.read_cycle("runs", cycle_id, log)
 
 
 def ingest_cycle(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, cycle_id: int | None = None,

@@ -131,6 +131,33 @@ def daily_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mn.daily_mentions(ctx.matches(ctx.stored_silver), days)
 
 
+def mention_surges(spark: SparkSession, tables_dir: str, window: int = 7) -> DataFrame:
+    """Each day's mentions of an entity against its daily average over the ``window`` days before."""
+    return mn.mention_surges(daily_mentions(spark, tables_dir), window)
+
+
+def entity_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When and on which channel an on-topic video first named each entity, by publication."""
+    ctx = Context(spark, tables_dir)
+    published = dedupe_listing(ctx.listing).select("video_id", "published_at")
+    return mn.entity_first_seen(ctx.matches(ctx.stored_silver, "channel_id"), published)
+
+
+def channel_topic_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each channel's on-topic videos that mention each trigger term."""
+    ctx = Context(spark, tables_dir)
+    return mn.channel_topic_mix(ctx.gate(ctx.stored_silver), ctx.video_prefs)
+
+
+def entity_briefing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exposure, bloc, closest other entity and closest trigger term of every entity."""
+    ctx = Context(spark, tables_dir)
+    sets = ctx.matched_segments(ctx.stored_silver).checkpoint()
+    matches = mn.explode_entities(sets)
+    terms = mn.entity_context(matches, mn.segment_term_hits(ctx.stored_silver, ctx.dterms))
+    return rp.entity_briefing(mn.share_of_voice_entity(matches), ctx.labels, mn.co_mention_counts_from_sets(sets), terms)
+
+
 def labelled(ctx: Context) -> DataFrame:
     return rp.label_entities(mn.mention_counts(ctx.matches(ctx.stored_silver)), ctx.labels)
 
@@ -263,3 +290,48 @@ SELECT m.domain, m.entity, d.day, count(*) AS mentions
 FROM matches m LEFT JOIN days d USING (video_id)
 GROUP BY m.domain, m.entity, d.day
 """
+
+MENTION_SURGES_SQL = "WITH d AS (" + DAILY_MENTIONS_SQL + """)
+SELECT a.domain, a.entity, a.day, a.mentions, coalesce(sum(b.mentions), 0) / 7::DOUBLE AS baseline,
+       a.mentions / (sum(b.mentions) / 7::DOUBLE) AS surge
+FROM d a LEFT JOIN d b ON b.domain = a.domain AND b.entity = a.entity AND b.day >= a.day - 7 AND b.day < a.day
+WHERE a.day IS NOT NULL GROUP BY a.domain, a.entity, a.day, a.mentions
+"""
+
+ENTITY_FIRST_SEEN_SQL = "WITH " + _GATED_SQL + """,
+published AS (SELECT video_id, published_at FROM (""" + DEDUPE_LISTING_SQL + """)),
+seen AS (
+  SELECT m.domain, m.entity, p.published_at, s.channel_id, m.video_id,
+         row_number() OVER (PARTITION BY m.domain, m.entity ORDER BY p.published_at ASC NULLS LAST, m.video_id) AS nth
+  FROM matches m JOIN silver s ON s.video_id = m.video_id AND s.seq = m.seq LEFT JOIN published p ON p.video_id = m.video_id)
+SELECT domain, entity, CAST(timezone('UTC', published_at) AS DATE) AS first_day, published_at, channel_id, video_id
+FROM seen WHERE nth = 1
+"""
+
+CHANNEL_TOPIC_MIX_SQL = "WITH " + _GATED_SQL + """,
+passed AS (SELECT c.channel_id, g.video_id, g.matched_terms
+           FROM gate g JOIN (SELECT DISTINCT video_id, channel_id FROM silver) c ON c.video_id = g.video_id),
+totals AS (SELECT channel_id, count(*) AS gated_videos FROM passed GROUP BY channel_id),
+terms AS (SELECT channel_id, unnest(matched_terms) AS term FROM passed)
+SELECT t.channel_id, t.term, count(*) AS videos, n.gated_videos, count(*) / n.gated_videos AS share
+FROM terms t JOIN totals n ON n.channel_id = t.channel_id GROUP BY t.channel_id, t.term, n.gated_videos
+"""
+
+ENTITY_BRIEFING_SQL = "WITH " + _GATED_SQL + """,
+partners AS (
+  SELECT a.domain, a.entity, b.entity AS name, count(*) AS n,
+         row_number() OVER (PARTITION BY a.domain, a.entity ORDER BY count(*) DESC, b.entity) AS nth
+  FROM matches a JOIN matches b ON a.video_id = b.video_id AND a.seq = b.seq AND a.entity <> b.entity
+  GROUP BY a.domain, a.entity, b.entity),
+terms AS (
+  SELECT domain, entity, term AS name, segments AS n,
+         row_number() OVER (PARTITION BY domain, entity ORDER BY segments DESC, term) AS nth
+  FROM (""" + ENTITY_CONTEXT_SQL + """)),
+per AS (SELECT domain, entity, sum(duration) AS seconds FROM matches GROUP BY domain, entity)
+SELECT per.domain, per.entity, coalesce(l.bloc, 'Outros / Global') AS bloc, seconds / 60.0 AS minutes,
+       seconds / sum(seconds) OVER (PARTITION BY per.domain) AS share,
+       p.name AS top_partner, coalesce(p.n, 0)::BIGINT AS partner_segments, t.name AS top_term, coalesce(t.n, 0)::BIGINT AS term_segments
+FROM per LEFT JOIN entity_labels l ON l.entity = per.entity
+LEFT JOIN partners p ON p.domain = per.domain AND p.entity = per.entity AND p.nth = 1
+LEFT JOIN terms t ON t.domain = per.domain AND t.entity = per.entity AND t.nth = 1
+"""

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from captionflow.operators import listing as ls
 from captionflow.operators import monitoring as mo
 from captionflow.plans.context import DEFAULT_AS_OF, Context
+from captionflow.plans.cycle import execute_cycle, latest_state, next_cycle_id
 from captionflow.plans.selection import DEDUPE_LISTING_SQL
+from captionflow.sources import schemas
 from captionflow.sources.lake import Lake, shared_work_root
 
 
@@ -56,6 +58,24 @@ def dropped_late_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mo.dropped_late_uploads(ls.dedupe_listing(ctx.listing), ctx.tables.ledger(), ctx.tables.marks())
 
 
+def decision_latency(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Time from a video's publication to its ingestion per channel, against the 24 hours promised."""
+    ctx = Context(spark, tables_dir, as_of)
+    return mo.decision_latency(ctx.tables.ledger(), ctx.as_of)
+
+
+def live_channel_report(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Channel health from the state stored in a lake; without ``lake_root``, one cycle runs first."""
+    ctx = Context(spark, tables_dir)
+    lake = Lake(spark, lake_root or shared_work_root(spark, "live-report"))
+    if lake_root is None:
+        execute_cycle(ctx, lake, next_cycle_id(ctx))
+    ledger, marks = latest_state(ctx, lake)
+    columns = ["channel_id", "run_at", "discovered", "ingested", "skipped", "failed"]
+    runs = ctx.tables.runs().select(columns).unionByName(lake.read_table("runs", schemas.RUNS).select(columns))
+    return mo.live_channel_report(ctx.active, runs, ledger, marks)
+
+
 def approx_distinct_videos_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mo.approx_distinct_videos_by_channel(Context(spark, tables_dir).listing)
 
@@ -119,6 +139,14 @@ SELECT last_run_at, age_min,
 FROM a
 """
 
+DECISION_LATENCY_SQL = """
+WITH due AS (SELECT channel_id, epoch_us(ingested_at) - epoch_us(published_at) AS took
+             FROM ingest_ledger WHERE published_at <= TIMESTAMPTZ '2026-05-31 00:00:00+00')
+SELECT channel_id, count(*) AS videos, count(*) FILTER (took < 86400000000) AS in_time, count(*) FILTER (took IS NULL) AS never_ingested,
+       count(*) FILTER (took < 86400000000) / count(*) AS in_time_share, median(took) / 3600000000 AS median_hours
+FROM due GROUP BY channel_id
+"""
+
 CHANNEL_HEALTH_SQL = """
 WITH active AS (SELECT channel_id FROM channel_config WHERE active IS NULL OR active),
 r AS (SELECT channel_id, count(*) AS runs, max(run_at) AS last_run_at, sum(discovered) AS discovered,

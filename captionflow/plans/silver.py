@@ -126,12 +126,12 @@ def read_silver_latest(spark: SparkSession, tables_dir: str, domain: str = "geop
                                                     (~F.col("rejected")).alias("accepted"), "silver_rows"))
     finally:
         rows.unpersist()
-    versions = lake.read_table(VERSIONS, _VERSIONS_SCHEMA)
+    versions = lake.read_table(VERSIONS, VERSIONS_SCHEMA)
     latest = versions.where("accepted").groupBy("video_id").agg(F.max(CYCLE).alias(CYCLE))
     return read_silver(lake, domain, latest).select(*SILVER_COLUMNS)
 
 
-_VERSIONS_SCHEMA = T.StructType([
+VERSIONS_SCHEMA = T.StructType([
     T.StructField("video_id", T.StringType()),
     T.StructField("domain", T.StringType()),
     T.StructField("accepted", T.BooleanType()),

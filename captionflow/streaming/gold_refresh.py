@@ -15,7 +15,7 @@ from captionflow.operators import quality as q
 from captionflow.operators import tracks as tr
 from captionflow.plans.context import DEFAULT_AS_OF, Context
 from captionflow.plans.gold import read_gold, rebuild_gold
-from captionflow.plans.silver import SILVER_COLUMNS, VERSIONS, _VERSIONS_SCHEMA, land_bronze, read_bronze, read_silver, write_segments
+from captionflow.plans.silver import SILVER_COLUMNS, VERSIONS, VERSIONS_SCHEMA, land_bronze, read_bronze, read_silver, write_segments
 from captionflow.sources import schemas
 from captionflow.sources.streams import landed_stream
 from captionflow.sources.lake import CYCLE, Lake, shared_work_root
@@ -30,7 +30,7 @@ def refresh_batch(ctx: Context, lake: Lake, batch: DataFrame, batch_id: int) ->
     chosen = tr.pick_caption_track(bronze, prefs, ctx.as_of)
     rows = q.segment_rows(chosen, "channel_id", "domain")
     write_segments(lake, cycle, rows, q.assess_tracks(chosen, rows), ctx.dt)
-    versions = lake.read_table(VERSIONS, _VERSIONS_SCHEMA)
+    versions = lake.read_table(VERSIONS, VERSIONS_SCHEMA)
     latest = versions.groupBy("video_id").agg(F.max(CYCLE).alias(CYCLE))
     rebuild_gold(ctx, lake, read_silver(lake, visible=latest).select(*SILVER_COLUMNS))
 

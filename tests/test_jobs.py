@@ -6,8 +6,9 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from captionflow.plans import cycle, gold, health, selection, silver
+from captionflow.plans import cycle, gold, health, history, selection, silver
 from captionflow.plans.context import Context
+from captionflow.sources.lake import Lake
 
 TABLES = ("channel_config", "upload_listing", "video_meta_raw", "caption_tracks", "entity_labels",
           "ingest_ledger", "channel_marks", "cycle_runs")
@@ -86,6 +87,11 @@ ORACLES = {
     "select_new_uploads": (selection.select_new_uploads, selection.SELECT_NEW_UPLOADS_SQL),
     "dropped_late_uploads": (health.dropped_late_uploads, health.DROPPED_LATE_UPLOADS_SQL),
     "daily_mentions": (gold.daily_mentions, gold.DAILY_MENTIONS_SQL),
+    "mention_surges": (gold.mention_surges, gold.MENTION_SURGES_SQL),
+    "entity_first_seen": (gold.entity_first_seen, gold.ENTITY_FIRST_SEEN_SQL),
+    "channel_topic_mix": (gold.channel_topic_mix, gold.CHANNEL_TOPIC_MIX_SQL),
+    "entity_briefing": (gold.entity_briefing, gold.ENTITY_BRIEFING_SQL),
+    "decision_latency": (health.decision_latency, health.DECISION_LATENCY_SQL),
     "classify_outcomes": (cycle.classify_outcomes, cycle.CLASSIFY_OUTCOMES_SQL),
     "detect_changes": (cycle.detect_changes, cycle.DETECT_CHANGES_SQL),
     "register_discovered": (cycle.register_discovered, cycle.REGISTER_DISCOVERED_SQL),
@@ -149,6 +155,34 @@ def test_cycle_replay_is_identical(spark, small, lake_root):
         assert r[5] == r[6] + r[7] + r[8]
 
 
+def test_live_report_shows_the_cycle_just_stored(spark, data_dir, lake_root):
+    folder = os.path.join(data_dir, "sf0.001")
+    new = {r.channel_id: r for r in cycle.ingest_cycle(spark, folder, lake_root=lake_root).collect()}
+    before = {r.channel_id: r for r in health.channel_health(spark, folder).collect()}
+    report = health.live_channel_report(spark, folder, lake_root=lake_root).collect()
+    assert {r.channel_id for r in report} == set(new)
+    for r in report:
+        assert r.runs == before[r.channel_id].runs + 1
+        assert r.ingested == before[r.channel_id].ingested + new[r.channel_id].ingested
+
+
+def test_unselected_caption_tracks_are_dropped_before_the_shuffle(spark, small):
+    plan = cycle.classify_outcomes(spark, small)._jdf.queryExecution().executedPlan().toString().splitlines()
+    scans = [n for n, line in enumerate(plan) if "FileScan parquet" in line and "segments" in line]
+    assert scans
+    for scan in scans:
+        above = next(line for line in reversed(plan[:scan]) if "Join" in line or "Exchange hashpartitioning" in line)
+        assert "BroadcastHashJoin" in above and "LeftSemi" in above
+
+
+def test_last_day_of_gold_history_is_the_stored_gold(spark, data_dir, lake_root):
+    history_rows = history.gold_history(spark, os.path.join(data_dir, "sf0.001"), lake_root=lake_root)
+    last = history_rows.where("run_at = '2026-06-09'").select("domain", "entity", "mentions")
+    stored = gold.read_gold(Lake(spark, lake_root)).select("domain", "entity", "mentions")
+    assert norm(last.collect()) == norm(stored.collect()) != []
+    assert history_rows.count() == history_rows.select("cycle_id", "domain", "entity").distinct().count()
+
+
 def test_plans_stay_in_the_jvm(spark, small):
     plan = gold.co_mention_counts(spark, small)._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
