@@ -28,7 +28,7 @@ class Settings:
     most_labels: int = 10_000
     min_documents: int = 5
     site_limit: float = 0.5
-    least_probability: float = 0.5
+    least_probability: float = 0.7
 
 
 def terms(text: Column) -> Column:
