@@ -4,9 +4,10 @@ A document fails the base rules when it is short or repeats itself.  Lines that
 documents of one host (menus, licences, notices) are boilerplate: they are removed, and a document
 with too few words left is rejected as depleted.
 
-Copies of a document share all their lines, which does not make those lines boilerplate.  So a
-document made up mostly of frequent lines has no vote: a line counts as boilerplate only if enough
-documents with other content carry it.  Removing copies is the task of deduplication.
+Copies of a document share all their lines, which does not make those lines boilerplate.  So a line
+is counted by the different contents it occurs with: equal texts count once, and so do all documents
+that have next to nothing but frequent lines of their host, slightly changed ones included.  Removing
+copies is the task of deduplication.
 
 All steps are built-in column functions.  Results per document: a null or empty text has no words
 and fails the base rules; a null host is a host of its own; repeated rows give repeated results.
@@ -26,11 +27,12 @@ SYMBOLS = "#*$%&|<>"
 
 @dataclass(frozen=True)
 class Rules:
-    """Limits of the rules."""
+    """Limits of the rules; documents that share ``copy_percent`` of their three-word windows are copies."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 20
+    copy_percent: int = 85
 
 
 def _words(text: Column) -> Column:
@@ -99,6 +101,34 @@ def _frequent(lines: DataFrame, rules: Rules) -> DataFrame:
             .where(F.col("_documents") > rules.max_line_documents).select("source", "line"))
 
 
+def _own_content(docs: DataFrame, shared: DataFrame, frequent: DataFrame, rules: Rules, work: Workspace) -> DataFrame:
+    """Documents made up mostly of frequent lines that still are no copies: ``doc_id`` and a hash of
+    their ``own`` content.
+
+    Their other lines are compared with the frequent ones by windows of three words, as a changed word
+    makes a line of a copy look new.  What is left must be more than copies differ by.
+    """
+    def windows(line: Column) -> Column:
+        words = F.split(line, " ")
+        return F.array_distinct(F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))))
+
+    mostly = shared.where(2 * F.col("_shared") > F.col("_total"))
+    known = (shared.groupBy("source", "line").agg(F.first("_tidy").alias("_tidy"))
+             .select("source", F.explode(windows(F.col("_tidy"))).alias("line")))
+    ids = work.save(mostly.select("doc_id").distinct(), "mostly")  # few, so texts need not be shuffled
+    rest = work.save(
+        docs.join(ids, "doc_id")
+        .select("doc_id", "source", F.size(F.split(_tidy(F.col("text")), " ")).alias("_size"), F.explode(F.split("text", "\n")).alias("text"))
+        .withColumn("_tidy", _tidy(F.col("text"))).where("_tidy != ''").withColumn("line", F.xxhash64("_tidy"))
+        .join(frequent, ["source", "line"], "left_anti")
+        .select("doc_id", "source", "_size", F.explode(windows(F.col("_tidy"))).alias("line")).distinct(), "rest")
+    known = work.save(known.union(_frequent(rest, rules)).distinct(), "known")
+    return (rest.join(known, ["source", "line"], "left_anti").groupBy("doc_id", "_size")
+            .agg(F.count("*").alias("_new"), F.sum(F.shiftright("line", 24)).alias("own"))
+            .where(100 * (F.col("_size") - F.col("_new")) < rules.copy_percent * (F.col("_size") + F.col("_new")))
+            .groupBy("doc_id").agg(F.max("own").alias("own")))
+
+
 def common_lines(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Boilerplate lines of each document that has any: ``doc_id``, and ``lines`` with the key,
     words and place of each.
@@ -111,16 +141,19 @@ def common_lines(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     once = docs.select("source", F.explode(F.array_distinct(F.transform(lines, lambda line: F.xxhash64(_tidy(line))))).alias("line"))
     work = Workspace(docs.sparkSession, "common-lines")
     frequent = work.save(_frequent(once.where(F.col("line") != F.xxhash64(F.lit(""))), rules), "frequent")
-    placed = (docs.withColumn("_total", F.length("text"))
-              .select("doc_id", "source", "_total", F.posexplode(lines).alias("at", "text"))
+    placed = (docs.withColumn("_total", F.length("text")).withColumn("_text", F.xxhash64("text"))
+              .select("doc_id", "source", "_total", "_text", F.posexplode(lines).alias("at", "text"))
               .withColumn("_tidy", _tidy(F.col("text")))
-              .select("doc_id", "source", "_total", "at", F.xxhash64("_tidy").alias("line"),
+              .select("doc_id", "source", "_total", "_text", "_tidy", "at", F.xxhash64("_tidy").alias("line"),
                       F.length("text").alias("_chars"), F.size(F.split("_tidy", " ")).alias("words")))
     shared = work.save(
         placed.join(frequent, ["source", "line"])
         .withColumn("_shared", F.sum("_chars").over(Window.partitionBy("doc_id")))
         .withColumn("_nth", F.row_number().over(Window.partitionBy("doc_id", "source", "line").orderBy("at"))), "shared")
-    boilerplate = _frequent(shared.where((F.col("_nth") == 1) & (2 * F.col("_shared") <= F.col("_total"))), rules)
+    own = _own_content(docs, shared, frequent, rules, work)
+    content = F.when(2 * F.col("_shared") <= F.col("_total"), F.col("_text")).otherwise(F.coalesce("own", F.lit(0)))
+    contents = shared.where("_nth = 1").join(own, "doc_id", "left").select("source", "line", content.alias("_content")).distinct()
+    boilerplate = work.save(_frequent(contents, rules), "boilerplate")
     return (shared.join(boilerplate, ["source", "line"])
             .groupBy("doc_id").agg(F.collect_set(F.struct("line", "words", "at")).alias("lines")))
 

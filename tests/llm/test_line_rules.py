@@ -47,6 +47,22 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert cleaned[0] == prose(0, 80) and cleaned[11].startswith("Subscribe") and cleaned[20] == rows[8][1]
 
 
+def test_a_host_of_pages_that_are_mostly_boilerplate(spark):
+    rows = [(i, f"{prose('notice', 60)}\n{prose(i, 40)}", "host", None) for i in range(30)]
+    out = line_rules.judge(spark.createDataFrame(rows, SCHEMA))
+    assert {(r.kept, len(r.common_lines)) for r in out.collect()} == {(False, 1)}
+
+
+def test_slightly_changed_copies_stay(spark):
+    rows = []
+    for i in range(60):  # made-up copies of one text, each with another word changed
+        words = prose("copy", 120).split()
+        words[2 * i] = f"changed{i}"
+        rows.append((i, "\n".join(" ".join(words[at:at + 12]) for at in range(0, 120, 12)), "host", None))
+    out = line_rules.judge(spark.createDataFrame(rows, SCHEMA))
+    assert {(r.kept, r.common_lines) for r in out.collect()} == {(True, None)}
+
+
 def test_empty_table_and_repeated_rows(spark):
     assert line_rules.judge(spark.createDataFrame([], SCHEMA)).count() == 0
     row = (1, prose(1, 60), "host", None)
