@@ -42,14 +42,17 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()):
     """Fit the document model; ``labels`` has ``doc_id`` and ``good`` (1 or 0).
 
     Returns a function from a frame with ``text`` to the same frame with ``evidence``, the log-odds
-    that the document is good.  Without labels of both kinds the evidence is 0.
+    that the document is good.  Returns None if no model can be fitted: without labels of both kinds,
+    or if no term occurs in enough labelled documents.
     """
     sample = labels.where("good is not null").orderBy(F.xxhash64("doc_id")).limit(settings.most_labels)
     work = Workspace(docs.sparkSession, "site-quality")
     known = work.save(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
                       .select(terms(F.col("text")).alias("terms"), F.col("good").cast("double").alias("good")), "labelled")
-    if known.select("good").distinct().count() < 2:
-        return lambda rows: rows.withColumn("evidence", F.lit(0.0))
+    often = (known.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
+             .where(F.col("count") >= settings.min_documents))
+    if known.select("good").distinct().count() < 2 or often.isEmpty():
+        return None
     words = CountVectorizer(inputCol="terms", outputCol="_counts", minDF=settings.min_documents, vocabSize=1 << 16, binary=True).fit(known)
     model = LogisticRegression(featuresCol="_counts", labelCol="good", regParam=1e-3, maxIter=60,
                                predictionCol="_class", probabilityCol="_chance", rawPredictionCol="_raw").fit(words.transform(known))
@@ -94,15 +97,17 @@ def classify(docs: DataFrame, labels: DataFrame, host: Column, path: Column, set
     """Judge documents (``doc_id``, ``text``): ``evidence``, ``host_share``, ``path_share``, the
     ``probability`` that each is good, and ``kept``.
 
-    A null text counts as empty; null hosts and paths are sites of their own.
+    A null text counts as empty; null hosts and paths are sites of their own.  If the labels do not allow
+    a model, nothing speaks against any document: the evidence is 0 and all documents are kept.
     """
     score = fit(docs, labels, settings)
     site = [F.coalesce(host.cast("string"), F.lit("")).alias("host"), F.coalesce(path.cast("string"), F.lit("")).alias("path")]
     work = Workspace(docs.sparkSession, "site-quality")
-    scored = work.save(score(docs.select("doc_id", "text", *site)).drop("text"), "scored")
+    rows = docs.select("doc_id", "text", *site)
+    scored = work.save((score(rows) if score else rows.withColumn("evidence", F.lit(0.0))).drop("text"), "scored")
     shift = _logit(F.col("path_share")) - _logit(F.col("overall"))
     limited = F.greatest(F.lit(-settings.site_limit), F.least(F.lit(settings.site_limit), F.coalesce(F.nanvl(shift, F.lit(0.0)), F.lit(0.0))))
     return (scored.join(site_posteriors(scored), ["host", "path"])
             .withColumn("probability", 1 / (1 + F.exp(-(F.col("evidence") + limited))))
-            .withColumn("kept", F.col("probability") >= settings.least_probability)
+            .withColumn("kept", (F.col("probability") >= settings.least_probability) | F.lit(score is None))
             .select("doc_id", "host", "path", "evidence", "host_share", "path_share", "probability", "kept"))

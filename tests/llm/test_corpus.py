@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from captionflow.llm import near_duplicates, quotations, style_tree, vector_search
+from captionflow.llm import near_duplicates, quotations, site_quality, style_tree, vector_search
 from captionflow.llm.near_duplicates import Likeness
 
 
@@ -68,3 +68,10 @@ def test_frames_shared_by_a_site_are_removed(spark):
     pages = [(i, "http://h.example/a", f"<div><p>Same words on all pages</p></div><section>Text {i}</section>") for i in range(12)]
     texts = style_tree.main_text(spark.createDataFrame([*pages, (99, None, None)], "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in texts} == {i: f"Text {i}" for i in range(12)} | {99: ""}
+
+
+def test_documents_stay_when_labels_allow_no_model(spark):
+    docs = spark.createDataFrame([(i, f"some text {i}") for i in range(12)], "doc_id long, text string")
+    for labels in ([], [(i, 1) for i in range(12)], [(i, 0) for i in range(12)], [(0, 1), (1, 0)]):
+        judged = site_quality.classify(docs, spark.createDataFrame(labels, "doc_id long, good int"), F.lit("host"), F.lit("path"))
+        assert [r.kept for r in judged.collect()] == [True] * 12
