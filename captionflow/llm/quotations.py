@@ -2,7 +2,8 @@
 
 A reply repeats the message it answers with ``>`` before each line, and that message's own quotes one
 level deeper.  Taking one level away gives back the whole text of the answered message, so its hash
-finds the original.  Following these links leads from each message to the start of its conversation.
+finds the original.  Equal messages stand in many conversations (greetings, copies); a reply belongs to
+the nearest one before it.  Following these links leads from each message to the start of its conversation.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from captionflow.llm.staging import Workspace
+from captionflow.llm.staging import Workspace, latest_before
 
 QUOTE = r"^\s*>"
 
@@ -38,28 +39,35 @@ def conversations(messages: DataFrame) -> DataFrame:
 
     Returns ``message_id``, ``parent_id`` (null: it answers none), ``conversation_id`` (the first
     message's id), ``turn`` (answers before it) and ``text`` without quotes.  Sort by conversation and turn to
-    read in reply order.  Of equal originals the one with the smallest id is answered; a quote
-    without an original starts a conversation, and so does a null or empty text.
+    read in reply order.  Of equal originals the one with the highest id below the reply's is answered, or
+    the smallest id if all come later; a quote without an original starts a conversation, and so does
+    a null or empty text.
     """
     work = Workspace(messages.sparkSession, "quotations")
-    keyed = messages.select("message_id", _key(F.col("text")).alias("key"), _key(quoted_text(F.col("text"))).alias("answers"))
-    originals = keyed.where("key is not null").groupBy("key").agg(F.min("message_id").alias("parent_id"))
-    links = (keyed.join(originals.withColumnRenamed("key", "answers"), "answers", "left")
-             .select("message_id", F.when(F.col("parent_id") != F.col("message_id"), F.col("parent_id")).alias("parent_id")))
+    # a message without quotes gets a key of its own, which nothing matches
+    reply = F.coalesce(_key(quoted_text(F.col("text"))), F.col("message_id").cast("string"))
+    keyed = messages.select("message_id", F.explode(F.array(
+        F.struct(_key(F.col("text")).alias("key"), F.lit(True).alias("original")),
+        F.struct(reply.alias("key"), F.lit(False).alias("original")))).alias("_")).select("message_id", "_.*").where("key is not null")
+    near = work.save(latest_before(keyed, "key", "message_id", F.col("original"), "earlier", work), "near")
+    first = near.where("original").groupBy("key").agg(F.min("message_id").alias("first"))
+    late = near.where("not original and earlier is null").join(first, "key", "left")
+    links = (near.where("not original and earlier is not null").select("message_id", F.col("earlier").alias("parent_id"))
+             .union(late.select("message_id", F.when(F.col("first") != F.col("message_id"), F.col("first")))))
     # each round doubles the distance that a message looks back; a parent's quotes are one level
     # less deep than its reply's, so the links have no cycle
     reached = work.save(links.select("message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("root"),
-                                     F.col("parent_id").isNotNull().cast("long").alias("turn")), "0")
+                                     F.col("parent_id").isNotNull().cast("long").alias("turn"),
+                                     F.col("parent_id").isNull().alias("ended")).dropDuplicates(["message_id"]), "0")
     step = 0
-    while True:
-        further = reached.where("turn > 0").select(F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("turn").alias("more")).dropDuplicates(["root"])
+    while not reached.where("not ended").isEmpty():
         step += 1
-        joined = work.save(reached.join(further, "root", "left").select(
-            "message_id", "parent_id", F.coalesce("next", "root").alias("root"),
-            (F.col("turn") + F.coalesce("more", F.lit(0))).alias("turn"), F.col("next").isNotNull().alias("moved")), str(step))
-        reached = joined.drop("moved")
-        if joined.where("moved").isEmpty():
-            break
+        further = reached.select(F.col("message_id").alias("_at"), F.col("root").alias("_root"), F.col("turn").alias("_more"), F.col("ended").alias("_ended"))
+        # messages that have reached the start look at themselves, so that a long conversation stays spread
+        moved = (reached.withColumn("_at", F.when(F.col("ended"), F.col("message_id")).otherwise(F.col("root"))).join(further, "_at"))
+        reached = work.save(moved.select(
+            "message_id", "parent_id", F.col("_root").alias("root"),
+            F.when(F.col("ended"), F.col("turn")).otherwise(F.col("turn") + F.col("_more")).alias("turn"), F.col("_ended").alias("ended")), str(step))
     return (messages.select("message_id", own_text(F.coalesce("text", F.lit(""))).alias("text"))
-            .join(reached.dropDuplicates(["message_id"]), "message_id")
+            .join(reached, "message_id")
             .select("message_id", "parent_id", F.col("root").alias("conversation_id"), "turn", "text"))

@@ -48,6 +48,24 @@ def number_rows(df: DataFrame, group: str, key: str, into: str, bucket_rows: int
             .drop("_bucket", "_start"))
 
 
+def latest_before(rows: DataFrame, group: str, order: str, candidate: Column, into: str, work: Workspace) -> DataFrame:
+    """Add to each row the highest ``order`` (long) below its own among the ``candidate`` rows of its
+    ``group``, in column ``into`` (null: there is none).
+
+    Rows are dealt in ranges of group and order, so a group with a large part of all rows is spread
+    over many tasks; each range continues from the ranges before it.  Groups must not be null.
+    """
+    ranged = work.save(rows.withColumn("_candidate", F.when(candidate, F.col(order))).repartitionByRange(group, order)
+                       .withColumn("_range", F.spark_partition_id()), f"{into}-ranges")
+    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranged.groupBy(group, "_range").agg(F.max("_candidate").alias("_last"))
+              .select(group, "_range", F.max("_last").over(before).alias("_start")))
+    inside = Window.partitionBy(group, "_range").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    return (ranged.join(starts, [group, "_range"])
+            .withColumn(into, F.coalesce(F.max("_candidate").over(inside), "_start"))
+            .drop("_candidate", "_range", "_start"))
+
+
 def text_batches(batches: Iterator[pa.RecordBatch], column: int = 1, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that the texts of each have ``most`` bytes or are a single row, since a
     batch is counted in rows and some texts are very long."""

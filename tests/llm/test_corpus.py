@@ -15,6 +15,15 @@ def test_quotes_link_messages(spark):
     assert [found[i].turn for i in range(1, 7)] == [0, 1, 2, 2, 0, 0] and found[3].text == "Yes"
 
 
+def test_conversations_that_open_with_the_same_message(spark):
+    # made-up messages for the test
+    one = ["Hi", "Hello\n> Hi", "Bye\n> Hello\n> > Hi"]
+    rows = [(10 * c + i, text) for c in (1, 2, 3) for i, text in enumerate(one)] + [(5, "Early\n> Hi")]
+    found = {r.message_id: (r.parent_id, r.conversation_id, r.turn) for r in
+             quotations.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert found == {10 * c + i: (10 * c + i - 1 if i else None, 10 * c, i) for c in (1, 2, 3) for i in range(3)} | {5: (10, 10, 1)}
+
+
 def test_near_duplicates_with_odd_rows(spark):
     words = [f"w{i}" for i in range(100)]
     rows = [(5, " ".join(words)), (9, " ".join(words).upper()), (7, " ".join([*words[:99], "new"])), (1, None), (2, " \n"), (3, "a b"), (4, "A  b")]
