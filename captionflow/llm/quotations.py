@@ -2,7 +2,8 @@
 
 A reply repeats the message it answers with ``>`` before each line, and that message's own quotes one
 level deeper.  Taking one level away gives back the whole text of the answered message, so its hash
-finds the original.  Equal messages stand in many conversations (greetings, copies); a reply belongs to
+finds the original.  Some writers quote only the words of the message they answer, without its quotes;
+its own text finds that one.  Equal messages stand in many conversations (greetings, copies); a reply belongs to
 the nearest one before it.  Following these links leads from each message to the start of its conversation.
 """
 
@@ -27,11 +28,17 @@ def quoted_text(text: Column) -> Column:
     return F.array_join(F.transform(lines, lambda line: F.regexp_replace(line, r"^\s*> ?", "")), "\n")
 
 
+def _level(text: Column) -> Column:
+    """How deep the deepest quote is; 0 without quotes."""
+    marks = F.transform(F.split(text, "\n"), lambda line: F.length(F.regexp_replace(F.regexp_extract(line, r"^[>\s]*", 0), r"\s", "")))
+    return F.array_max(marks)
+
+
 def _key(text: Column) -> Column:
     """Hash of a text that ignores case, spacing and how quote marks are spaced; null if nothing is left."""
     plain = F.trim(F.regexp_replace(F.regexp_replace(F.lower(text), r"(?m)^[>\s]+", " "), r"\s+", " "))
     depth = F.regexp_replace(text, "[^>]", "")
-    return F.when(plain != "", F.sha2(F.concat_ws("\n", plain, F.length(depth).cast("string")), 256))
+    return F.when(plain != "", F.sha2(F.concat_ws("\n", plain, F.length(depth).cast("string"), _level(text).cast("string")), 256))
 
 
 def conversations(messages: DataFrame) -> DataFrame:
@@ -47,15 +54,16 @@ def conversations(messages: DataFrame) -> DataFrame:
     # a message without quotes gets a key of its own, which nothing matches
     reply = F.coalesce(_key(quoted_text(F.col("text"))), F.col("message_id").cast("string"))
     keyed = messages.select("message_id", F.explode(F.array(
-        F.struct(_key(F.col("text")).alias("key"), F.lit(True).alias("original")),
-        F.struct(reply.alias("key"), F.lit(False).alias("original")))).alias("_")).select("message_id", "_.*").where("key is not null")
-    near = work.save(latest_before(keyed, "key", "message_id", F.col("original"), "earlier", work), "near")
-    first = near.where("original").groupBy("key").agg(F.min("message_id").alias("first"))
-    late = near.where("not original and earlier is null").join(first, "key", "left")
-    links = (near.where("not original and earlier is not null").select("message_id", F.col("earlier").alias("parent_id"))
+        F.struct(_key(F.col("text")).alias("key"), F.lit("whole").alias("kind")),
+        F.struct(F.when(_level(F.col("text")) == 1, _key(own_text(F.col("text")))).alias("key"), F.lit("own").alias("kind")),
+        F.struct(reply.alias("key"), F.lit("reply").alias("kind")))).alias("_")).select("message_id", "_.*").where("key is not null")
+    near = work.save(latest_before(keyed, "key", "message_id", F.col("kind") != "reply", "earlier", work), "near")
+    first = near.where("kind = 'whole'").groupBy("key").agg(F.min("message_id").alias("first"))
+    late = near.where("kind = 'reply' and earlier is null").join(first, "key", "left")
+    links = (near.where("kind = 'reply' and earlier is not null").select("message_id", F.col("earlier").alias("parent_id"))
              .union(late.select("message_id", F.when(F.col("first") != F.col("message_id"), F.col("first")))))
-    # each round doubles the distance that a message looks back; a parent's quotes are one level
-    # less deep than its reply's, so the links have no cycle
+    # each round doubles the distance that a message looks back; a parent's quotes are less deep than
+    # its reply's, or as deep and its id is lower, so the links have no cycle
     reached = work.save(links.select("message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("root"),
                                      F.col("parent_id").isNotNull().cast("long").alias("turn"),
                                      F.col("parent_id").isNull().alias("ended")).dropDuplicates(["message_id"]), "0")

@@ -24,6 +24,14 @@ def test_conversations_that_open_with_the_same_message(spark):
     assert found == {10 * c + i: (10 * c + i - 1 if i else None, 10 * c, i) for c in (1, 2, 3) for i in range(3)} | {5: (10, 10, 1)}
 
 
+def test_replies_that_quote_only_the_words_they_answer(spark):
+    # made-up messages for the test
+    rows = [(1, "One"), (2, "Two\n> One"), (3, "Three\n> Two"), (4, "Two\n> Three"), (5, "Five\n> Two"), (6, "Six\n> Five")]
+    found = {r.message_id: (r.parent_id, r.conversation_id, r.turn) for r in
+             quotations.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert found == {i: (i - 1 or None, 1, i - 1) for i in range(1, 7)}
+
+
 def test_near_duplicates_with_odd_rows(spark):
     words = [f"w{i}" for i in range(100)]
     rows = [(5, " ".join(words)), (9, " ".join(words).upper()), (7, " ".join([*words[:99], "new"])), (1, None), (2, " \n"), (3, "a b"), (4, "A  b")]
