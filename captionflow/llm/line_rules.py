@@ -45,28 +45,23 @@ def _tidy(line: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(line, r"[ \t-\r]{2,}|[\t-\r]", " ")))
 
 
-PLACE_BITS = 24
-PLACE = (1 << PLACE_BITS) - 1
-
-
 def _window_keys(words: Column) -> Column:
-    """A number per window of three words: high bits from a hash of the words, low bits its place."""
+    """Each window of three words: a hash of the words, and its place."""
     def key(word: Column, at: Column) -> Column:
-        hashed = F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))
-        return hashed.bitwiseAND(F.lit(~PLACE)).bitwiseOR(at)
+        return F.struct(F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)).alias("hash"), at.alias("at"))
     return F.slice(F.transform(words, key), F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))
 
 
 def _equal_to_next(keys: Column) -> Column:
     """Indexes into the sorted ``keys`` of windows with the same words as the one after them."""
     return F.array_remove(F.transform(keys, lambda key, at: F.when(
-        key.bitwiseXOR(F.get(keys, at + 1)).between(0, PLACE), at).otherwise(-1)), -1)
+        key["hash"] == F.get(keys, at + 1)["hash"], at).otherwise(-1)), -1)
 
 
 def _repeated_places(keys: Column, equal: Column) -> Column:
     """Places, in order, of the windows whose words occur at least twice."""
-    both = F.flatten(F.transform(equal, lambda at: F.array(F.get(keys, at), F.get(keys, at + 1))))
-    return F.sort_array(F.transform(F.array_distinct(both), lambda key: key.bitwiseAND(F.lit(PLACE))))
+    both = F.flatten(F.transform(equal, lambda at: F.array(F.get(keys, at)["at"], F.get(keys, at + 1)["at"])))
+    return F.sort_array(F.array_distinct(both))
 
 
 def _covered(places: Column) -> Column:

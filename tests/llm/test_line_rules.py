@@ -67,3 +67,8 @@ def test_empty_table_and_repeated_rows(spark):
     assert line_rules.judge(spark.createDataFrame([], SCHEMA)).count() == 0
     row = (1, prose(1, 60), "host", None)
     assert [r.kept for r in line_rules.judge(spark.createDataFrame([row] * 3, SCHEMA)).collect()] == [True] * 3
+
+
+def test_windows_with_partly_equal_hashes_are_no_repeat(spark):
+    text = "w3370713 b c w3610234 b c"  # the first 40 bits of two windows' hashes are equal
+    assert line_rules.measure(spark.createDataFrame([(1, text, None, None)], SCHEMA)).first().n_repeat_words == 0
