@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from captionflow.llm import byte_bpe, line_rules, near_duplicates, packing, sharding, site_quality, staging, style_tree, token_counts, vector_search
+from captionflow.llm import (byte_bpe, fill_in_middle, line_rules, near_duplicates, packing, secret_parts, sharding, site_quality,
+                             staging, style_tree, token_counts, vector_search)
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,3 +86,23 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
     return style_tree.main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def infilling_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transform every document for infilling, restore it again, and keep checksums of both."""
+    made = fill_in_middle.fill_in_middle(_documents(spark, tables_dir))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and list the secrets of every document; ``base_sha256`` covers those that count by themselves."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    found = secret_parts.find_secrets(_documents(spark, tables_dir))
+    strong = F.filter("spans", lambda s: ~s["weak"])
+    return found.select("doc_id", *map(count, ("assign", "access", "hex")), F.sha2(listed(strong), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
