@@ -24,7 +24,7 @@ from captionflow.operators import tracks as tr
 from captionflow.plans.context import DEFAULT_AS_OF, Context
 from captionflow.plans.gold import rebuild_gold
 from captionflow.plans.selection import SELECTION_STEPS_SQL, fresh_candidates
-from captionflow.plans.silver import SILVER_COLUMNS, SILVER_SQL, VERSIONS, read_silver
+from captionflow.plans.silver import SILVER_COLUMNS, SILVER_SQL, VERSIONS, audit_segments, read_silver
 from captionflow.sources import schemas
 from captionflow.sources.lake import CYCLE, Lake, shared_work_root
 
@@ -127,7 +127,12 @@ def execute_cycle(ctx: Context, lake: Lake, cycle_id: int, backfill: bool = Fals
     """Run one cycle into the lake and return its run log read back (or, with
     ``keep_outcomes``, its per-video outcomes)."""
     ledger, marks = seed_state(ctx, lake, cycle_id)
-    plan = plan_cycle(ctx, ledger, marks, cycle_id, backfill).persist()
+    return store_cycle(ctx, lake, cycle_id, plan_cycle(ctx, ledger, marks, cycle_id, backfill), keep_outcomes)
+
+
+def store_cycle(ctx: Context, lake: Lake, cycle_id: int, plan: CyclePlan, keep_outcomes: bool = False) -> DataFrame:
+    """Write a planned cycle's tables, rebuild gold, and write the run log last."""
+    plan = plan.persist()
     try:
         processed = plan.outcomes.where(F.col("outcome") != lg.OUT_SKIPPED).select("video_id")
         facts = plan.facts.join(processed, "video_id", "left_semi")
@@ -137,9 +142,10 @@ def execute_cycle(ctx: Context, lake: Lake, cycle_id: int, backfill: bool = Fals
                          q.silver_rows(rows.join(ingested, "video_id", "left_semi"), ctx.dt).select(*SILVER_COLUMNS),
                          partition_by=("domain", "dt"))
         lake.write_cycle("quarantine", cycle_id, q.quarantine_rows(rows, ctx.dt), partition_by=("domain", "dt"))
+        lake.write_cycle("audit", cycle_id, audit_segments(ctx, rows.withColumn(CYCLE, F.lit(cycle_id))))
         rows.unpersist()
-        lake.write_cycle(VERSIONS, cycle_id, facts.select(
-            "video_id", "domain", (~F.col("rejected")).alias("accepted"), "silver_rows"))
+        lake.write_cycle(VERSIONS, cycle_id, facts.join(ingested.withColumn("_in", F.lit(True)), "video_id", "left").select(
+            "video_id", "domain", F.col("_in").isNotNull().alias("accepted"), "silver_rows"))
         lake.write_cycle("ledger", cycle_id, plan.ledger)
         lake.write_cycle("marks", cycle_id, plan.marks)
         lake.write_cycle("pending_runs", cycle_id, plan.runs)
@@ -171,6 +177,44 @@ def ingest_cycle(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, cycl
         "discovered", "ingested", "skipped", "failed")
 
 
+def plan_repair(ctx: Context, ledger: DataFrame, marks: DataFrame, cycle_id: int) -> CyclePlan:
+    """Judge again every known video that isn't ingested or whose transcript has changed since.
+
+    The work comes from the ledger, not from the listing, so marks, lookback and caps play no part.
+    """
+    prefs = ctx.video_prefs.join(ledger.select("video_id"), "video_id", "left_semi")
+    chosen = tr.pick_caption_track(ctx.tables.tracks(), prefs, ctx.as_of)
+    prints = chosen.select("video_id", fingerprint(F.col("segments")).alias("_new"))
+    changed = F.col("_new").isNotNull() & (F.col("content_hash").isNull() | (F.col("content_hash") != F.col("_new")))
+    taken = _stored(ctx, ledger.join(prints, "video_id", "left").where((F.col("status") != lg.INGESTED) | changed)
+                    .select("video_id", "channel_id", "domain", "published_at", "title"))
+    work = chosen.join(taken.select("video_id"), "video_id", "left_semi")
+    facts = q.assess_tracks(work, q.segment_rows(work))
+    outcomes = lg.classify(taken, facts, ledger)
+    cycle = F.lit(int(cycle_id)).cast("bigint")
+    repaired = ctx.channels.join(taken.select("channel_id"), "channel_id", "left_semi")
+    return CyclePlan(taken, facts, outcomes, ledger, lg.apply_outcomes(ledger, outcomes, ctx.as_of, cycle), marks,
+                     lg.summarize_cycle(repaired, outcomes, ctx.as_of, cycle))
+
+
+def repair_ingest(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, cycle_id: int | None = None,
+                  lake_root: str | None = None) -> DataFrame:
+    """Ingest again every known video that failed, was never finished or has a changed transcript,
+    wherever its channel's mark stands; returns these videos as the ledger holds them afterwards.
+
+    The repair is a cycle of its own: its silver replaces the videos' earlier versions, marks stay as they
+    are, and its run log has the channels with repaired videos.
+    """
+    ctx = Context(spark, tables_dir, as_of)
+    lake = Lake(spark, lake_root or shared_work_root(spark, "repair"))
+    cid = next_cycle_id(ctx) if cycle_id is None else int(cycle_id)
+    ledger, marks = seed_state(ctx, lake, cid)
+    outcomes = store_cycle(ctx, lake, cid, plan_repair(ctx, ledger, marks, cid), keep_outcomes=True)
+    return (lake.read_cycle("ledger", cid, schemas.LEDGER).join(outcomes.select("video_id", "outcome"), "video_id")
+            .select("video_id", "channel_id", "domain", "outcome", "status", "error", "content_hash", "transcript_len",
+                    "attempts", "ingested_at", "ingest_cycle"))
+
+
 def backfill_channels(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                       lake_root: str | None = None) -> DataFrame:
     """Ingest every listed upload of the active channels regardless of marks, lookback and

@@ -49,12 +49,19 @@ def read_gold(lake: Lake, name: str = "mentions") -> DataFrame:
     return stamped.drop("_mtime").join(refreshed, DOMAIN_KEY).drop(DOMAIN_KEY)
 
 
+def stored_domains(lake: Lake) -> DataFrame:
+    """Domains with rows in stored gold, as a frame that does not read gold again when gold is replaced."""
+    found = [row["domain"] for row in read_or_empty(lake.spark, lake.path("gold", "mentions"), GOLD_TABLES["mentions"]).select("domain").distinct().collect()]
+    return lake.spark.createDataFrame([(name,) for name in found], "domain string")
+
+
 def rebuild_gold(ctx: Context, lake: Lake, silver: DataFrame) -> None:
-    """Recompute and write both gold tables from ``silver`` for every domain it holds."""
+    """Recompute and write both gold tables from ``silver`` for every domain that it or stored gold holds,
+    so that a domain without silver loses its gold."""
     sets = ctx.matched_segments(silver).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_gold(lake, mn.mention_counts(mn.explode_entities(sets)), mn.co_mention_counts_from_sets(sets),
-                   silver.select("domain").distinct())
+                   silver.select("domain").union(stored_domains(lake)).distinct())
     finally:
         sets.unpersist()
 

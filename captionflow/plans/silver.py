@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,7 +11,7 @@ from captionflow.functions import text as tx
 from captionflow.operators import quality as q
 from captionflow.operators import tracks as tr
 from captionflow.plans.context import DEFAULT_AS_OF, Context
-from captionflow.sources import schemas
+from captionflow.sources import compaction, schemas
 from captionflow.sources.lake import CYCLE, Lake, read_or_empty, shared_work_root
 
 REBUILD_CYCLE = 1
@@ -40,8 +40,13 @@ def write_segments(lake: Lake, cycle_id: int, rows: DataFrame, assessed: DataFra
 
 def read_silver(lake: Lake, domain: str | None = None, visible: DataFrame | None = None) -> DataFrame:
     """Silver across cycles, optionally one domain (a partition filter) and only the
-    (video_id, cycle_id) versions listed in ``visible``.  Empty and typed on a fresh lake."""
+    (video_id, cycle_id) versions listed in ``visible``.  Empty and typed on a fresh lake.
+
+    After a compaction the cycles up to the compacted one are read from its merged files."""
     df = lake.read_table("silver", schemas.SILVER)
+    merged = compaction.latest_generation(lake)
+    if merged is not None:
+        df = compaction.read_generation(lake, merged.generation).unionByName(df.where(F.col(CYCLE) > merged.last_cycle))
     if domain is not None:
         df = df.where(F.col("domain") == F.lit(domain))
     if visible is not None:
@@ -101,6 +106,21 @@ def audit_counts(ctx: Context, lake: Lake, cycle_id: int, silver: DataFrame) ->
                     *[F.coalesce(c, zero).cast("bigint").alias(c) for c in ("quarantined", "in_silver", "used_by_gold")]))
 
 
+def audit_segments(ctx: Context, rows: DataFrame) -> DataFrame:
+    """Row audit of cycles, from the judged segment rows they wrote (which carry cycle_id and domain).
+
+    Gold uses the silver rows of videos whose transcript, as the cycle wrote it, passes the topic gate.
+    """
+    version = F.concat_ws("@", "video_id", CYCLE)
+    silver = rows.where(q.is_silver()).select(version.alias("video_id"), "domain", "seq", "clean_text")
+    gated = ctx.gate(silver).select(F.col("video_id").alias("_version"), F.lit(True).alias("_gated"))
+    written = F.when(q.is_silver(), F.lit(1)).otherwise(F.lit(0))
+    per_video = rows.groupBy(CYCLE, "domain", "video_id").agg(F.count(F.lit(1)).alias("read"), F.sum(written).alias("kept"))
+    return (per_video.join(gated, version == F.col("_version"), "left").groupBy(CYCLE, "domain").agg(
+        F.sum("read").alias("segments_read"), F.sum(F.col("read") - F.col("kept")).alias("quarantined"),
+        F.sum("kept").alias("in_silver"), F.sum(F.when(F.col("_gated"), F.col("kept")).otherwise(F.lit(0))).alias("used_by_gold")))
+
+
 def read_silver_latest(spark: SparkSession, tables_dir: str, domain: str = "geopolitica",
                        lake_root: str | None = None) -> DataFrame:
     """One domain's silver across cycles, showing each video's latest accepted version.
@@ -110,6 +130,19 @@ def read_silver_latest(spark: SparkSession, tables_dir: str, domain: str = "geop
     """
     ctx = Context(spark, tables_dir)
     lake = Lake(spark, lake_root or shared_work_root(spark, "silver-latest"))
+    write_fetches(ctx, lake, ctx.dt)
+    return read_silver(lake, domain, latest_accepted(lake)).select(*SILVER_COLUMNS)
+
+
+def latest_accepted(lake: Lake) -> DataFrame:
+    """The cycle of each video's latest accepted version."""
+    versions = lake.read_table(VERSIONS, VERSIONS_SCHEMA)
+    return versions.where("accepted").groupBy("video_id").agg(F.max(CYCLE).alias(CYCLE))
+
+
+def write_fetches(ctx: Context, lake: Lake, dt: Column) -> None:
+    """Write every fetch of a video's chosen language as its own cycle, numbered by fetch order per
+    video; ``dt`` is the processing day, which may refer to ``fetched_at``."""
     language = tr.pick_caption_track(ctx.tables.tracks(), ctx.video_prefs, None).select("video_id", "language")
     fetches = (ctx.tables.tracks().join(language, ["video_id", "language"])
                .join(ctx.video_prefs.select("video_id", "channel_id", "domain"), "video_id")
@@ -117,18 +150,25 @@ def read_silver_latest(spark: SparkSession, tables_dir: str, domain: str = "geop
                .agg(F.max_by("segments", F.xxhash64("segments")).alias("segments"))
                .withColumn(CYCLE, F.row_number().over(Window.partitionBy("video_id").orderBy("fetched_at")).cast("bigint"))
                .withColumn("n_segments", F.size("segments").cast("bigint")))
-    rows = q.segment_rows(fetches, "domain", CYCLE, version=(CYCLE,)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = q.segment_rows(fetches, "domain", CYCLE, "fetched_at", version=(CYCLE,)).persist(StorageLevel.MEMORY_AND_DISK)
     assessed = q.assess_tracks(fetches, rows, version=(CYCLE,))
     try:
-        lake.write_cycles("silver", q.silver_rows(rows, ctx.dt, CYCLE).select(*SILVER_COLUMNS, CYCLE),
+        lake.write_cycles("silver", q.silver_rows(rows, dt, CYCLE).select(*SILVER_COLUMNS, CYCLE),
                           partition_by=("domain", "dt"))
         lake.write_cycles(VERSIONS, assessed.select("video_id", "domain", CYCLE,
                                                     (~F.col("rejected")).alias("accepted"), "silver_rows"))
     finally:
         rows.unpersist()
-    versions = lake.read_table(VERSIONS, VERSIONS_SCHEMA)
-    latest = versions.where("accepted").groupBy("video_id").agg(F.max(CYCLE).alias(CYCLE))
-    return read_silver(lake, domain, latest).select(*SILVER_COLUMNS)
+
+
+def compact_silver(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Compact a lake in which every fetch of a transcript was written as its own cycle, on the day it was
+    fetched, and return all silver that readers see."""
+    ctx = Context(spark, tables_dir)
+    lake = Lake(spark, lake_root or shared_work_root(spark, "compact-silver"))
+    write_fetches(ctx, lake, F.to_date("fetched_at"))
+    compaction.compact(lake, read_silver(lake, visible=latest_accepted(lake)))
+    return read_silver(lake, visible=latest_accepted(lake)).select(*SILVER_COLUMNS)
 
 
 VERSIONS_SCHEMA = T.StructType([

@@ -5,6 +5,7 @@ rewrites exactly what cycle N wrote and reads nothing it writes)::
 
     bronze/landing=<n>/                      raw caption tracks, each distinct row once
     silver/cycle_id=<n>/domain=<d>/dt=<day>/ cleaned, validated segments
+    silver_merged/generation=<g>/domain=<d>/dt=<day>/  silver of older cycles in few files, see ``compaction``
     quarantine/cycle_id=<n>/domain=<d>/dt=<day>/  discarded segments with a reason
     versions/cycle_id=<n>/                   per video version written: accepted or not
     ledger/cycle_id=<n>/                     full ledger snapshot after the cycle
@@ -79,7 +80,13 @@ class Lake:
         writer.parquet(self.cycle_path(table, cycle_id))
 
     def write_cycles(self, table: str, df: DataFrame, partition_by=()) -> None:
-        """Write several cycles at once; each cycle present in ``df`` is replaced whole."""
+        """Write several cycles at once; each cycle present in ``df`` is replaced whole.
+
+        Tables of a few rows per cycle are dealt by cycle, which gives one file each.  Segments stay where
+        they are: they are many, and one cycle or domain may hold most of them.
+        """
+        if not partition_by:
+            df = df.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), CYCLE)
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(CYCLE, *partition_by).parquet(self.path(table)))
 

@@ -122,6 +122,14 @@ QUARANTINE = T.StructType([
     T.StructField("dt", T.DateType()),
 ])
 
+AUDIT = T.StructType([
+    T.StructField("domain", T.StringType()),
+    T.StructField("segments_read", T.LongType()),
+    T.StructField("quarantined", T.LongType()),
+    T.StructField("in_silver", T.LongType()),
+    T.StructField("used_by_gold", T.LongType()),
+])
+
 MENTIONS = T.StructType([
     T.StructField("domain", T.StringType()),
     T.StructField("entity", T.StringType()),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from captionflow.operators import quality as q
 from captionflow.operators import tracks as tr
@@ -20,16 +21,40 @@ from captionflow.sources import schemas
 from captionflow.sources.streams import landed_stream
 from captionflow.sources.lake import CYCLE, Lake, shared_work_root
 
+STEP = 1_000_000
+#: The as_of of every run of the stream.
+AS_OF = T.StructType([T.StructField("as_of", T.TimestampType())])
+
 
 def refresh_batch(ctx: Context, lake: Lake, batch: DataFrame, batch_id: int) -> None:
-    cycle = int(batch_id) + 1
+    """Land a micro-batch and bring gold up to date.  Batches are numbered in steps, which leaves
+    room for the versions that runs with another ``as_of`` write in between."""
+    cycle = STEP * (int(batch_id) + 1)
     land_bronze(lake, batch, landing_id=cycle)  # later fetches too: a run with a later as_of reads them
-    touched = batch.select("video_id").distinct()
+    choose_again(ctx, lake, batch.select("video_id").distinct(), cycle)
+
+
+def catch_up(ctx: Context, lake: Lake) -> None:
+    """Choose again for videos with tracks that landed earlier but were fetched after the as_of of the last run."""
+    last = lake.read_table("as_of", AS_OF).agg(F.max(CYCLE), F.max_by("as_of", CYCLE)).first()
+    if last[1] is None or last[1] == ctx.spark.range(1).select(ctx.as_of).first()[0]:
+        return
+    old, new = F.lit(last[1]).cast("timestamp"), ctx.as_of
+    between = read_bronze(lake).where(F.col("fetched_at").between(F.least(old, new), F.greatest(old, new)))
+    cycle = lake.read_table(VERSIONS, VERSIONS_SCHEMA).agg(F.max(CYCLE)).first()[0] or 0
+    choose_again(ctx, lake, between.select("video_id").distinct(), int(cycle) + 1)
+
+
+def choose_again(ctx: Context, lake: Lake, touched: DataFrame, cycle: int) -> None:
+    """Write the silver that some videos have now as version ``cycle``, and rebuild gold.  A video whose
+    tracks are all fetched later has none, so it gets an empty version."""
     bronze = read_bronze(lake).join(touched, "video_id", "left_semi")
     prefs = ctx.video_prefs.join(touched, "video_id", "left_semi")
     chosen = tr.pick_caption_track(bronze, prefs, ctx.as_of)
     rows = q.segment_rows(chosen, "channel_id", "domain")
-    write_segments(lake, cycle, rows, q.assess_tracks(chosen, rows), ctx.dt)
+    assessed = prefs.select("video_id", "domain").join(
+        q.assess_tracks(chosen, rows).drop("domain"), "video_id", "left").withColumn("rejected", F.coalesce("rejected", F.lit(True)))
+    write_segments(lake, cycle, rows, assessed, ctx.dt)
     versions = lake.read_table(VERSIONS, VERSIONS_SCHEMA)
     latest = versions.groupBy("video_id").agg(F.max(CYCLE).alias(CYCLE))
     rebuild_gold(ctx, lake, read_silver(lake, visible=latest).select(*SILVER_COLUMNS))
@@ -41,6 +66,9 @@ def stream_gold_refresh(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
     ctx = Context(spark, tables_dir, as_of)
     lake = Lake(spark, lake_root or shared_work_root(spark, "stream-gold"))
     stream = landed_stream(spark, landing_dir or tables_dir, schemas.CAPTION_TRACKS, file_glob)
+    done = lake.read_table("as_of", AS_OF).agg(F.max(CYCLE)).first()[0] or 0
+    catch_up(ctx, lake)
+    lake.write_cycle("as_of", int(done) + 1, spark.range(1).select(ctx.as_of.alias("as_of")))
     query = (stream.writeStream.foreachBatch(lambda df, bid: refresh_batch(ctx, lake, df, bid))
              .option("checkpointLocation", lake.path("_checkpoints", "gold"))
              .trigger(availableNow=True).start())
