@@ -9,9 +9,11 @@ so the plan stays small however many documents there are.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,21 +26,37 @@ from captionflow.llm.staging import Workspace, number_rows, text_batches
 
 class WordEncoder:
     """Token numbers of texts for a tokenizer that drops white space, so that words can be encoded
-    one by one; remembers up to ``most_words`` of them."""
+    one by one.  The words it remembers take up to about ``most_bytes``: when half of that is full, the
+    words not met since the last time are forgotten."""
 
-    def __init__(self, tokenizer_file: bytes, most_words: int = 1_000_000):
+    #: Bytes that a remembered word takes besides its letters and numbers.
+    OVERHEAD = 170
+
+    def __init__(self, tokenizer_file: bytes, most_bytes: int = 64 << 20):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already keep all cores busy
         self.tokenizer = Tokenizer.from_buffer(tokenizer_file)
+        self.most_bytes = most_bytes
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[bytes, bytes] = {}
-        self.most_words = most_words
+        self.older: dict[bytes, bytes] = {}
+        self.bytes = 0
 
     def encode_all(self, texts: list[str]) -> Iterator[bytes]:
         """Token numbers of each text as little-endian unsigned 32-bit integers."""
         words = [text.encode().split() for text in texts]
-        if len(self.known) > self.most_words:
-            self.known.clear()
-        new = [word for word in set().union(*words) if word not in self.known]
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        self.known.update((word, np.array(one.ids, "<u4").tobytes()) for word, one in zip(new, found))
+        if self.bytes > self.most_bytes // 2:
+            self.known, self.older, self.bytes = {}, self.known, 0
+        missing = set().union(*words).difference(self.known)
+        met = missing.intersection(self.older)
+        self.known.update((word, self.older[word]) for word in met)
+        new = list(missing - met)
+        found = [one.ids for one in self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)]
+        ids = np.array(list(chain.from_iterable(found)), "<u4").tobytes()
+        ends = [4 * end for end in accumulate(map(len, found))]
+        self.known.update(zip(new, (ids[start:end] for start, end in zip([0, *ends], ends))))
+        self.bytes += sum(map(len, missing)) + len(ids) + self.OVERHEAD * len(missing)
         for text in words:
             yield b"".join(map(self.known.__getitem__, text))
 
@@ -71,6 +89,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
                     rows.append((key, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
             kinds = [batch.schema.field(0).type, *[pa.int64()] * 4]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
+        encoder.forget()  # the worker process may live on
     source = docs.select("doc_id", "text")
     return source.mapInArrow(run, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, "
                                   + ", ".join(f"{name} long" for name in names[1:]))
