@@ -5,9 +5,9 @@ documents of one host (menus, licences, notices) are boilerplate: they are remov
 with too few words left is rejected as depleted.
 
 Copies of a document share all their lines, which does not make those lines boilerplate.  So a line
-is counted by the different contents it occurs with: equal texts count once, and so do all documents
-that have next to nothing but frequent lines of their host, slightly changed ones included.  Removing
-copies is the task of deduplication.
+is counted by the different contents it occurs with: equal texts count once, and so do all documents that have
+no whole line of their own beside frequent lines of their host.  Copies with changed words are among
+these; removing them is the task of deduplication.
 
 All steps are built-in column functions.  Results per document: a null or empty text has no words
 and fails the base rules; a null host is a host of its own; repeated rows give repeated results.
@@ -27,12 +27,11 @@ SYMBOLS = "#*$%&|<>"
 
 @dataclass(frozen=True)
 class Rules:
-    """Limits of the rules; documents that share ``copy_percent`` of their three-word windows are copies."""
+    """Limits of the rules."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 20
-    copy_percent: int = 85
 
 
 def _words(text: Column) -> Column:
@@ -97,11 +96,11 @@ def _frequent(lines: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _own_content(docs: DataFrame, shared: DataFrame, frequent: DataFrame, rules: Rules, work: Workspace) -> DataFrame:
-    """Documents made up mostly of frequent lines that still are no copies: ``doc_id`` and a hash of
-    their ``own`` content.
+    """Documents made up mostly of frequent lines that have whole lines of their own: ``doc_id`` and a
+    hash of these ``own`` lines.
 
-    Their other lines are compared with the frequent ones by windows of three words, as a changed word
-    makes a line of a copy look new.  What is left must be more than copies differ by.
+    A copy with a changed word has a new line too, but most words of that line still stand together in
+    other documents.  So a line is a document's own only if none of its windows of three words is known.
     """
     def windows(line: Column) -> Column:
         words = F.split(line, " ")
@@ -109,19 +108,17 @@ def _own_content(docs: DataFrame, shared: DataFrame, frequent: DataFrame, rules:
 
     mostly = shared.where(2 * F.col("_shared") > F.col("_total"))
     known = (shared.groupBy("source", "line").agg(F.first("_tidy").alias("_tidy"))
-             .select("source", F.explode(windows(F.col("_tidy"))).alias("line")))
+             .select("source", F.explode(windows(F.col("_tidy"))).alias("window")))
     ids = work.save(mostly.select("doc_id").distinct(), "mostly")  # few, so texts need not be shuffled
     rest = work.save(
-        docs.join(ids, "doc_id")
-        .select("doc_id", "source", F.size(F.split(_tidy(F.col("text")), " ")).alias("_size"), F.explode(F.split("text", "\n")).alias("text"))
+        docs.join(ids, "doc_id").select("doc_id", "source", F.explode(F.split("text", "\n")).alias("text"))
         .withColumn("_tidy", _tidy(F.col("text"))).where("_tidy != ''").withColumn("line", F.xxhash64("_tidy"))
         .join(frequent, ["source", "line"], "left_anti")
-        .select("doc_id", "source", "_size", F.explode(windows(F.col("_tidy"))).alias("line")).distinct(), "rest")
-    known = work.save(known.union(_frequent(rest, rules)).distinct(), "known")
-    return (rest.join(known, ["source", "line"], "left_anti").groupBy("doc_id", "_size")
-            .agg(F.count("*").alias("_new"), F.sum(F.shiftright("line", 24)).alias("own"))
-            .where(100 * (F.col("_size") - F.col("_new")) < rules.copy_percent * (F.col("_size") + F.col("_new")))
-            .groupBy("doc_id").agg(F.max("own").alias("own")))
+        .select("doc_id", "source", "line", F.explode(windows(F.col("_tidy"))).alias("window")).distinct(), "rest")
+    often = _frequent(rest.select("source", "doc_id", F.col("window").alias("line")).distinct(), rules)
+    known = work.save(known.union(often).distinct(), "known").withColumn("_known", F.lit(1))
+    return (rest.join(known, ["source", "window"], "left").groupBy("doc_id", "line").agg(F.max("_known").alias("_known"))
+            .where("_known is null").groupBy("doc_id").agg(F.bit_xor("line").alias("own")))
 
 
 def common_lines(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:

@@ -53,6 +53,12 @@ def test_a_host_of_pages_that_are_mostly_boilerplate(spark):
     assert {(r.kept, len(r.common_lines)) for r in out.collect()} == {(False, 1)}
 
 
+def test_pages_with_few_own_words_beside_a_notice_are_depleted(spark):
+    rows = [(i, f"{prose('notice', 60)}\n{prose(i, 1 + i % 20)}", "host", None) for i in range(200)]
+    out = line_rules.judge(spark.createDataFrame(rows, SCHEMA))
+    assert {(r.kept, len(r.common_lines)) for r in out.collect()} == {(False, 1)}
+
+
 def test_slightly_changed_copies_stay(spark):
     rows = []
     for i in range(60):  # made-up copies of one text, each with another word changed
