@@ -14,6 +14,7 @@ rewrites exactly what cycle N wrote and reads nothing it writes)::
     listing/, progress/                      rows and windows of each micro-batch of a stream
     pending_runs/cycle_id=<n>/               run log of a cycle that has not finished yet
     runs/cycle_id=<n>/                       run log; written last, it marks the cycle finished
+    activity_listed/day=<d>/, activity_latency/day=<d>/   one summary per channel and day
     gold/mentions/domain=<d>/, gold/co_mentions/domain=<d>/   replaced per domain
 """
 
