@@ -12,13 +12,13 @@ With 30 bands of 5 minima, two texts with a similarity of 0.8 share no bucket on
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -101,7 +101,10 @@ def signatures(docs: DataFrame, like: Likeness) -> DataFrame:
 
 
 def _sets(docs: DataFrame, ids: DataFrame, like: Likeness) -> DataFrame:
-    """Full shingle sets of the documents in ``ids``, as packed 64-bit hashes."""
+    """Full shingle sets of the documents in ``ids``, as packed 64-bit hashes.
+
+    ``ids`` is a stored table, so that Spark knows its size and shuffles the texts only if it is large.
+    """
     source = docs.select("doc_id", F.col("text").cast("binary")).join(ids, "doc_id", "left_semi")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,68 +114,105 @@ def _sets(docs: DataFrame, ids: DataFrame, like: Likeness) -> DataFrame:
     return source.mapInArrow(run, "id long, found binary").dropDuplicates(["id"])
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, like: Likeness, work: Workspace) -> DataFrame:
-    """The pairs ``a``-``b`` whose full sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = work.save(_sets(docs, ids, like), "led-sets")
-    both = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-            .select("a", "b", "left", "right"))
+def _least_agreement(like: Likeness) -> float:
+    """Minima in which texts that are similar enough agree, but for chances of one in a billion."""
+    share = like.percent / 100
+    return MINIMA * share - 6 * math.sqrt(MINIMA * share * (1 - share))
+
 
+def _filtered(pairs: DataFrame, keep: Callable[[memoryview, memoryview], bool]) -> DataFrame:
+    """The pairs ``a``-``b`` whose columns ``left`` and ``right`` satisfy ``keep``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for left, right in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (left, right))
-                shared = len(x) + len(y) - len(np.union1d(x, y))
-                keep.append(100 * shared >= like.percent * (len(x) + len(y) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    return both.mapInArrow(run, "a long, b long")
+            kept = [keep(x.as_buffer(), y.as_buffer()) for x, y in zip(batch.column(2), batch.column(3))]
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+    return pairs.select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
+
+
+def _confirmed(docs: DataFrame, pairs: DataFrame, texts: DataFrame, like: Likeness, work: Workspace) -> DataFrame:
+    """The pairs ``a``-``b`` whose full sets are similar enough; signatures sort out most others."""
+    least = _least_agreement(like)
+
+    def agree(left: memoryview, right: memoryview) -> bool:
+        return np.count_nonzero(np.frombuffer(left, np.uint8) == np.frombuffer(right, np.uint8)) >= least
+
+    def alike(left: memoryview, right: memoryview) -> bool:
+        x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+        shared = len(x) + len(y) - len(np.union1d(x, y))
+        return 100 * shared >= like.percent * (len(x) + len(y) - shared)
+
+    def both(pairs: DataFrame, values: DataFrame) -> DataFrame:
+        return pairs.join(values.toDF("a", "left"), "a").join(values.toDF("b", "right"), "b")
+    near = work.save(_filtered(both(pairs, texts.select("id", "signature")), agree), "near-pairs")
+    ids = work.save(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "led-ids")
+    return _filtered(both(near, work.save(_sets(docs, ids, like), "led-sets")), alike)
+
+
+def _dealt(rows: DataFrame, blocks: Column) -> DataFrame:
+    """Deal the rows of each bucket into ``blocks`` blocks, and repeat them for every pair of blocks."""
+    sizes = rows.groupBy("bucket").agg(F.ceil(blocks).cast("int").alias("blocks"))
+    return (rows.join(sizes, "bucket").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("blocks", "other"))
+
+
+def _near_rows(block: pd.DataFrame, roots: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of a pair of blocks, with the rows of other components that have a similar signature.
+
+    ``roots`` may change meanwhile."""
+    marks = np.frombuffer(b"".join(block["signature"]), np.uint8).reshape(-1, MINIMA)
+    own = block["own"].to_numpy()
+    low, high = np.flatnonzero(own == block["low"].iat[0]), np.flatnonzero(own == block["high"].iat[0])
+    for row in low:
+        near = high[roots[high] != roots[row]]
+        near = near[(marks[near] == marks[row]).sum(axis=1) >= least]
+        if len(near):
+            yield row, near
 
 
 def _unled(docs: DataFrame, buckets: DataFrame, groups: DataFrame, texts: DataFrame, like: Likeness, work: Workspace) -> DataFrame:
     """Links ``a``-``b`` between texts of one bucket that are in different components.
 
-    A bucket is compared in blocks of bounded size, each pair of blocks by itself.  Signatures leave few
-    pairs, and those are compared by their full sets on the spot.  Only links that join two components
-    are returned, so there are fewer of them than texts, however large the bucket.
+    A bucket is compared in blocks of bounded size, each pair of blocks by itself.  Signatures show which
+    texts are near one of another component; only the full sets of these are fetched and compared.  Only
+    links that join two components are returned, so there are fewer of them than texts, however large the bucket.
     """
-    rows = (buckets.join(groups.withColumnRenamed("node", "id"), "id", "left").join(texts.select("id", "n_shingles"), "id")
-            .select("id", "bucket", F.coalesce("root", "id").alias("root"), "n_shingles"))
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-    mixed = (rows.groupBy("bucket").agg(blocks.alias("blocks"), F.count("*").alias("n"), F.min("root").alias("x"),
-                                        F.max("root").alias("y"), F.bit_xor(F.xxhash64("id")).alias("members"))
+    rows = (buckets.join(groups.withColumnRenamed("node", "id"), "id", "left")
+            .select("id", "bucket", F.coalesce("root", "id").alias("root")))
+    mixed = (rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("x"), F.max("root").alias("y"),
+                                        F.bit_xor(F.xxhash64("id")).alias("members"))
              .where("n > 2 and x != y")
-             .groupBy("n", "members").agg(F.min(F.struct("bucket", "blocks")).alias("one"))  # equal buckets once
-             .select("one.*"))
-    chosen = work.save(rows.join(mixed, "bucket").drop("n_shingles"), "mixed-buckets")
-    sets = work.save(_sets(docs, chosen.select(F.col("id").alias("doc_id")).distinct(), like), "mixed-sets")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = (chosen.join(texts.select("id", "signature"), "id").join(sets, "id").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "root", "signature", "found"))
-    share = like.percent / 100
-    least = MINIMA * share - 6 * math.sqrt(MINIMA * share * (1 - share))
+             .groupBy("n", "members").agg(F.min("bucket").alias("bucket")).select("bucket"))  # equal buckets once
+    marked = work.save(rows.join(mixed, "bucket"), "mixed-buckets").join(texts.select("id", "signature", "n_shingles"), "id")
+    least = _least_agreement(like)
+
+    def meet(block: pd.DataFrame) -> pd.DataFrame:
+        met = np.zeros(len(block), bool)
+        for row, near in _near_rows(block, block["root"].to_numpy(), least):
+            met[row] = met[near] = True
+        return block.loc[met, ["bucket", "id", "root", "signature", "n_shingles"]]
+    keys = ["bucket", "low", "high"]
+    met = work.save(_dealt(marked, F.count("*") / BLOCK).groupBy(keys).applyInPandas(
+        meet, "bucket long, id long, root long, signature binary, n_shingles long").dropDuplicates(["bucket", "id"]), "met")
+    ids = work.save(met.select(F.col("id").alias("doc_id")).distinct(), "met-ids")
+    sets = work.save(_sets(docs, ids, like), "met-sets")
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
-        marks = np.frombuffer(b"".join(block["signature"]), np.uint8).reshape(-1, MINIMA)
         sets = [np.frombuffer(packed, np.uint64) for packed in block["found"]]
         sizes = np.array([len(x) for x in sets])
-        ids, roots, own = block["id"].to_numpy(), block["root"].to_numpy().copy(), block["own"].to_numpy()
-        low, high = np.flatnonzero(own == block["low"].iat[0]), np.flatnonzero(own == block["high"].iat[0])
+        ids, roots = block["id"].to_numpy(), block["root"].to_numpy().copy()
         links = []
-        for row in low:
-            near = high[roots[high] != roots[row]]
-            near = near[(marks[near] == marks[row]).sum(axis=1) >= least]
-            if len(near):
-                theirs, mine = np.concatenate([sets[x] for x in near]), sets[row]
-                same = mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs
-                shared = np.add.reduceat(same.astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
-                for other in near[100 * shared >= like.percent * (sizes[near] + len(mine) - shared)]:
-                    if roots[other] != roots[row]:
-                        links.append((max(ids[row], ids[other]), min(ids[row], ids[other])))
-                        roots[roots == roots[other]] = roots[row]
+        for row, near in _near_rows(block, roots, least):
+            theirs, mine = np.concatenate([sets[x] for x in near]), sets[row]
+            same = mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs
+            shared = np.add.reduceat(same.astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
+            for other in near[100 * shared >= like.percent * (sizes[near] + len(mine) - shared)]:
+                if roots[other] != roots[row]:
+                    links.append((max(ids[row], ids[other]), min(ids[row], ids[other])))
+                    roots[roots == roots[other]] = roots[row]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-    return dealt.groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long").distinct()
+    blocks = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
+    return _dealt(met, blocks).join(sets, "id").groupBy(keys).applyInPandas(compare, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
@@ -194,7 +234,7 @@ def near_duplicates(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     shared = work.save(buckets.join(leaders, "bucket").select("id", "bucket", "leader"), "buckets")
     pairs = work.save(shared.where("id != leader").select(
         F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct(), "pairs")
-    links = work.save(_confirmed(docs, pairs, like, work), "links")
+    links = work.save(_confirmed(docs, pairs, texts, like, work), "links")
     groups = connected_components(links, work, "groups")
 
     more = work.save(_unled(docs, shared.select("id", "bucket"), groups, texts, like, work), "more-links")
