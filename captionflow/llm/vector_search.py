@@ -2,9 +2,11 @@
 
 Vectors are turned by fast pseudo-random rotations (sign flips and Hadamard transforms) and belong to
 the signed axis they are nearest to.  A query looks into the buckets of its several nearest axes in
-every table; all vectors found there are ranked exactly by inner product in double precision.
+every table; the vectors found there are ranked by inner product in double precision.
 
-Points and queries meet in blocks of bounded size.  Equal vectors are searched once, as one point
+Points and queries meet in blocks of bounded size.  All inner products of a pair of blocks are computed at once, and
+those outside a query's buckets are left out.  A query whose buckets hold too few points of a block looks into
+all of them, so small tables lose no neighbour.  Equal vectors are searched once, as one point
 with its smallest ids, so a vector with very many copies costs no more than another.
 """
 
@@ -98,7 +100,9 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, index: Index = Ind
             ids, matrix, wanted = own["point"].to_numpy(), np.stack(own["vector"]), np.stack(asked["vector"])
             for start in range(0, len(wanted), 256):
                 some = wanted[start:start + 256]
-                scores = np.where(candidates(matrix, some, index), some @ matrix.T, -np.inf)
+                met = candidates(matrix, some, index)
+                met[met.sum(axis=1) <= k] = True
+                scores = np.where(met, some @ matrix.T, -np.inf)
                 for query, row in zip(asked["point"].iloc[start:start + 256], scores):
                     # all ties with the last place stay, so that the smaller ids can win
                     floor = np.partition(row, -k - 1)[-k - 1] if len(row) > k else -np.inf

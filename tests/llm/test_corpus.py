@@ -73,6 +73,12 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 12 * 5 and {r.query_id for r in out} == set(range(0, 300, 20))
 
 
+def test_small_tables_return_all_other_vectors(spark):
+    rows = [(i, np.random.default_rng(i).normal(size=32).tolist()) for i in range(15)]
+    found = vector_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 5 == 0)
+    assert {(r.query_id, r.vec_id) for r in found.collect()} == {(q, i) for q in (0, 5, 10) for i in range(15) if i != q}
+
+
 def test_blocks_of_a_page():
     page = ("<html><head><title>T</title><script>'</p>'</script></head><body><nav><li>Menu</nav><div class='x ad'>Buy</div>"
             "<article><h1>One &amp; two</h1><p>a<b>b</b>\n c<br>d<p>e<aside>no</aside></article><footer>&copy;</footer><div>loose")
