@@ -1,17 +1,20 @@
 """Approximate nearest neighbours by cross-polytope hashing.
 
 Vectors are turned by fast pseudo-random rotations (sign flips and Hadamard transforms) and belong to
-the signed axis they are nearest to.  A query looks into the buckets of its several nearest axes in
-every table; the vectors found there are ranked by inner product in double precision.
-
-Points and queries meet in blocks of bounded size.  All inner products of a pair of blocks are computed at once, and
-those outside a query's buckets are left out.  A query whose buckets hold too few points of a block looks into
-all of them, so small tables lose no neighbour.  Equal vectors are searched once, as one point
-with its smallest ids, so a vector with very many copies costs no more than another.
+the signed axis they are nearest to.  Two rotations give a vector's bucket in one table.  A query looks into its
+most promising buckets in every table, and the vectors found there, and no others, are ranked by inner product in
+double precision.
+
+Points are stored with their buckets and dealt to tasks by table and range of buckets; ranges that hold many points are
+split.  The more vectors there are, the smaller is the share of buckets that a query looks into, since its nearest
+neighbours come closer.  A query that has met too few vectors to fill its list is compared with all of them, in blocks: this
+happens in small tables and to isolated vectors.  Equal vectors are searched once, as one point with its smallest ids,
+so a vector with very many copies costs no more than another.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,12 +27,15 @@ from captionflow.llm.staging import Workspace
 
 @dataclass(frozen=True)
 class Index:
-    """Rotated ``tables``, and the share of each table's buckets that a query looks into."""
+    """``tables`` of about ``buckets`` each, and the most points of a table that one task holds."""
 
     tables: int = 12
-    probed: float = 0.09
-    block_points: int = 16_384
-    block_queries: int = 4_096
+    buckets: int = 16_384
+    task_points: int = 65_536
+
+    def probes(self, points: int) -> int:
+        """Buckets of each table that a query looks into."""
+        return max(1, round(self.buckets * 0.36 * max(points, 1) ** -0.3))
 
 
 def rotate(vectors: np.ndarray, table: int) -> np.ndarray:
@@ -49,17 +55,30 @@ def rotate(vectors: np.ndarray, table: int) -> np.ndarray:
     return turned
 
 
-def candidates(points: np.ndarray, queries: np.ndarray, index: Index) -> np.ndarray:
-    """For each query (row) and point (column), whether they meet in any table."""
-    met = np.zeros((len(queries), len(points)), bool)
-    for table in range(index.tables):
-        at_points, at_queries = (np.hstack([r, -r]) for r in (rotate(points, table), rotate(queries, table)))
-        probes = max(1, round(index.probed * at_queries.shape[1]))
-        open_buckets = np.zeros(at_queries.shape, bool)
-        nearest = np.argpartition(-at_queries, probes - 1, axis=1)[:, :probes]
-        np.put_along_axis(open_buckets, nearest, True, axis=1)
-        met |= open_buckets[:, at_points.argmax(axis=1)]
-    return met
+def nearness(vectors: np.ndarray, table: int, index: Index) -> np.ndarray:
+    """How near each vector (row) is to each bucket (column) of a table: the sum of its parts along two axes.
+
+    The second rotation keeps only as many dimensions as the number of buckets allows.
+    """
+    first, second = rotate(vectors, 2 * table), rotate(vectors, 2 * table + 1)
+    second = second[:, :max(1, index.buckets // (4 * first.shape[1]))]
+    return (np.hstack([first, -first])[:, :, None] + np.hstack([second, -second])[:, None, :]).reshape(len(vectors), -1)
+
+
+def _in_batches(frames: Iterator[pd.DataFrame], rows: int = 256) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """Rows with vectors of one length, and these vectors as a matrix."""
+    for frame in frames:
+        for _, same in frame.groupby(frame["vector"].map(len)):
+            for start in range(0, len(same), rows):
+                some = same.iloc[start:start + rows]
+                yield some, np.stack(some["vector"]).astype("float64")
+
+
+def _rows_of(buckets: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Positions in sorted ``buckets`` that hold one of the ``wanted`` ones."""
+    starts = np.searchsorted(buckets, wanted)
+    counts = np.searchsorted(buckets, wanted, "right") - starts
+    return np.arange(counts.sum()) + np.repeat(starts - counts.cumsum() + counts, counts)
 
 
 def _usable(vector: Column) -> Column:
@@ -73,51 +92,82 @@ def _smallest(ids: Column, most: int) -> Column:
     return F.slice(F.array_sort(ids), 1, most)
 
 
+def _meet(points: DataFrame, queries: DataFrame, most: int, index: Index) -> DataFrame:
+    """The ``most`` best points for each query in each group of buckets: ``query``, ``point``, ``score``.
+
+    Points have a ``bucket``, queries the vector ``sought`` and an array of ``buckets``; both have ``dims``, ``place`` (table) and ``range``.
+    """
+    keys = ["dims", "place", "range"]
+    parts = points.groupBy(keys).agg(F.ceil(F.count("*") / index.task_points).alias("parts"))
+
+    def search(own: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(own) and len(asked):
+            own = own.sort_values("bucket")
+            ids, buckets, matrix = own["point"].to_numpy(), own["bucket"].to_numpy(), np.stack(own["vector"])
+            for query, vector, wanted in zip(asked["query"], asked["sought"], asked["buckets"]):
+                rows = _rows_of(buckets, wanted)
+                # summed row by row, so that a pair has the same score wherever it meets
+                scores = (matrix[rows].astype("float64") * vector).sum(axis=1)
+                best = np.lexsort((ids[rows], -scores))[:most]
+                found.append(pd.DataFrame({"query": query, "point": ids[rows[best]], "score": scores[best]}))
+        return pd.concat(found) if found else pd.DataFrame({"query": [], "point": [], "score": []})
+    split = points.join(parts, keys).withColumn("part", F.pmod(F.xxhash64("point"), "parts")).drop("parts")
+    asked = queries.join(parts, keys).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+    return (split.groupBy(*keys, "part").cogroup(asked.groupBy(*keys, "part"))
+            .applyInPandas(search, "query long, point long, score double"))
+
+
 def nearest(vectors: DataFrame, queries: Column, k: int = 20, index: Index = Index()) -> DataFrame:
     """The ``k`` nearest other rows of each row that satisfies ``queries``.
 
     Input: ``vec_id``, ``embedding``; output: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``, ties to
-    smaller ids.  Vectors that are null, zero, or hold null or non-finite parts take no part.
+    smaller ids.  Vectors that are null, zero, or hold null or non-finite parts take no part; vectors of
+    different lengths are never neighbours.  An empty table gives an empty result.
     """
     work = Workspace(vectors.sparkSession, "vector-search")
     usable = vectors.where(_usable(F.col("embedding"))).select(
-        "vec_id", F.transform("embedding", lambda x: x.cast("double") + 0.0).alias("vector"), queries.alias("asks"))
+        "vec_id", F.transform("embedding", lambda x: x + F.lit(0)).alias("vector"), queries.alias("asks"))
     parts = usable.groupBy("vector", F.pmod("vec_id", F.lit(32)).alias("part")).agg(
         _smallest(F.collect_list("vec_id"), k + 1).alias("ids"), F.max("asks").alias("asks"))
     distinct = (parts.groupBy("vector").agg(_smallest(F.flatten(F.collect_list("ids")), k + 1).alias("ids"), F.max("asks").alias("asks"))
                 .withColumn("point", F.col("ids")[0]))
-    points = work.save(distinct, "points")
-    point_blocks = max(1, -(-points.count() // index.block_points))
-    query_blocks = max(1, -(-points.where("asks").count() // index.block_queries))
-
-    def dealt(rows: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        return (rows.select("point", "vector", F.pmod(F.xxhash64("point"), F.lit(blocks)).alias(own))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)).cast("array<bigint>"))))
 
-    def search(own: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(own) and len(asked):
-            ids, matrix, wanted = own["point"].to_numpy(), np.stack(own["vector"]), np.stack(asked["vector"])
-            for start in range(0, len(wanted), 256):
-                some = wanted[start:start + 256]
-                met = candidates(matrix, some, index)
-                met[met.sum(axis=1) <= k] = True
-                scores = np.where(met, some @ matrix.T, -np.inf)
-                for query, row in zip(asked["point"].iloc[start:start + 256], scores):
-                    # all ties with the last place stay, so that the smaller ids can win
-                    floor = np.partition(row, -k - 1)[-k - 1] if len(row) > k else -np.inf
-                    best = np.flatnonzero((row >= floor - 1e-12) & (row > -np.inf))
-                    found += zip([query] * len(best), ids[best], row[best])
-        return pd.DataFrame(found, columns=["query", "point", "score"]).astype({"query": "int64", "point": "int64", "score": "float64"})
-    keys = ["_points", "_queries"]
-    pairs = (dealt(points, keys[0], point_blocks, keys[1], query_blocks).groupBy(keys)
-             .cogroup(dealt(points.where("asks"), keys[1], query_blocks, keys[0], point_blocks).groupBy(keys))
-             .applyInPandas(search, "query long, point long, score double"))
+    def settle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some, matrix in _in_batches(frames):
+            own = np.stack([nearness(matrix, table, index).argmax(axis=1) for table in range(index.tables)], axis=1)
+            yield some.assign(buckets=list(own.astype("int32")))
+    kind = distinct.schema["vector"].dataType.simpleString()
+    points = work.save(distinct.mapInPandas(settle, f"vector {kind}, ids array<long>, asks boolean, point long, buckets array<int>"), "points")
+    count = points.count()
+    probes, width = index.probes(count), -(-index.buckets // max(1, -(-count // index.task_points)))
+
+    def look(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some, matrix in _in_batches(frames):
+            for table in range(index.tables):
+                near = nearness(matrix, table, index)
+                opened = np.sort(np.argpartition(-near, min(probes, near.shape[1]) - 1, axis=1)[:, :probes], axis=1)
+                rows = [(query, vector, table, part[0] // width, part) for query, vector, row in zip(some["point"], some["vector"], opened)
+                        for part in np.split(row, np.flatnonzero(np.diff(row // width)) + 1)]
+                yield pd.DataFrame(rows, columns=["query", "sought", "place", "range", "buckets"])
+    dims = F.size("vector").alias("dims")
+    asking = points.where("asks").select("point", "vector")
+    placed = (points.select("point", "vector", dims, F.posexplode("buckets").alias("place", "bucket"))
+              .withColumn("range", F.floor(F.col("bucket") / width).cast("int")))
+    looking = asking.mapInPandas(look, f"query long, sought {kind}, place int, range int, buckets array<int>").withColumn("dims", F.size("sought"))
+    met = work.save(_meet(placed, looking, k + 1, index), "met")
+    # one table with a single bucket, for those whose list is not full
+    full = met.groupBy("query").agg(F.countDistinct("point").alias("points")).where(F.col("points") > k)
+    everywhere = [F.lit(0).alias("place"), F.lit(0).alias("range")]
+    rest = _meet(points.select("point", "vector", dims, *everywhere, F.lit(0).alias("bucket")),
+                 asking.join(full, F.col("point") == F.col("query"), "left_anti")
+                 .select(F.col("point").alias("query"), F.col("vector").alias("sought"), dims, *everywhere, F.array(F.lit(0)).alias("buckets")), k + 1, index)
+    pairs = met.union(rest).groupBy("query", "point").agg(F.max("score").alias("score"))
     first = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     lists = (pairs.join(points.select("point", "ids"), "point").select("query", "score", F.explode("ids").alias("vec_id"))
              .withColumn("place", F.row_number().over(first)).where(F.col("place") <= k + 1)
              .groupBy("query").agg(F.array_sort(F.collect_list(F.struct("place", "vec_id", "score"))).alias("near")))
-    asking = usable.where("asks").select(F.col("vec_id").alias("query_id"), "vector").join(points.select("vector", "point"), "vector")
+    every = usable.where("asks").select(F.col("vec_id").alias("query_id"), "vector").join(points.select("vector", "point"), "vector")
     others = F.slice(F.filter("near", lambda x: x["vec_id"] != F.col("query_id")), 1, k)
-    return (asking.join(lists, F.col("point") == F.col("query")).select("query_id", F.posexplode(others).alias("at", "x"))
+    return (every.join(lists, F.col("point") == F.col("query")).select("query_id", F.posexplode(others).alias("at", "x"))
             .select("query_id", (F.col("at") + 1).alias("rank"), "x.vec_id", "x.score"))

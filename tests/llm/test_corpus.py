@@ -79,6 +79,24 @@ def test_small_tables_return_all_other_vectors(spark):
     assert {(r.query_id, r.vec_id) for r in found.collect()} == {(q, i) for q in (0, 5, 10) for i in range(15) if i != q}
 
 
+def test_clustered_vectors_are_found_in_few_buckets(spark):
+    random = np.random.default_rng(5)
+    points = np.repeat(random.normal(size=(40, 32)), 30, axis=0) + 0.1 * random.normal(size=(1200, 32))
+    rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(2000, [1.0, 2.0]), (2001, [2.0, 1.0])]
+    # ranges of buckets with more than 100 points are split
+    found = vector_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, 10,
+                                  vector_search.Index(task_points=100)).collect()
+    scores, hits = points @ points.T, 0
+    for query in range(0, 1200, 20):
+        scores[query, query] = -np.inf
+        hits += len({r.vec_id for r in found if r.query_id == query} & set(np.argsort(-scores[query])[:10].tolist()))
+    assert hits >= 0.97 * 60 * 10 and [r.vec_id for r in found if r.query_id == 2000] == [2001]
+
+
+def test_no_vectors_give_no_neighbours(spark):
+    assert vector_search.nearest(spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>"), F.lit(True)).isEmpty()
+
+
 def test_blocks_of_a_page():
     page = ("<html><head><title>T</title><script>'</p>'</script></head><body><nav><li>Menu</nav><div class='x ad'>Buy</div>"
             "<article><h1>One &amp; two</h1><p>a<b>b</b>\n c<br>d<p>e<aside>no</aside></article><footer>&copy;</footer><div>loose")
