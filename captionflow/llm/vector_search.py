@@ -55,14 +55,27 @@ def rotate(vectors: np.ndarray, table: int) -> np.ndarray:
     return turned
 
 
-def nearness(vectors: np.ndarray, table: int, index: Index) -> np.ndarray:
-    """How near each vector (row) is to each bucket (column) of a table: the sum of its parts along two axes.
+def along_axes(vectors: np.ndarray, table: int, index: Index) -> tuple[np.ndarray, np.ndarray]:
+    """Parts of each vector along the signed axes of a table's two rotations.
 
     The second rotation keeps only as many dimensions as the number of buckets allows.
     """
     first, second = rotate(vectors, 2 * table), rotate(vectors, 2 * table + 1)
     second = second[:, :max(1, index.buckets // (4 * first.shape[1]))]
-    return (np.hstack([first, -first])[:, :, None] + np.hstack([second, -second])[:, None, :]).reshape(len(vectors), -1)
+    return np.hstack([first, -first]), np.hstack([second, -second])
+
+
+def bucket_of(vectors: np.ndarray, table: int, index: Index) -> np.ndarray:
+    """Each vector's bucket: the axis it is nearest to in both rotations."""
+    first, second = along_axes(vectors, table, index)
+    return first.argmax(axis=1) * second.shape[1] + second.argmax(axis=1)
+
+
+def buckets_near(vectors: np.ndarray, table: int, index: Index, most: int) -> np.ndarray:
+    """The ``most`` buckets with the largest sum of parts along their two axes, in ascending order."""
+    first, second = along_axes(vectors, table, index)
+    near = (first[:, :, None] + second[:, None, :]).reshape(len(vectors), -1)
+    return np.sort(np.argpartition(-near, min(most, near.shape[1]) - 1, axis=1)[:, :most], axis=1)
 
 
 def _in_batches(frames: Iterator[pd.DataFrame], rows: int = 256) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
@@ -92,13 +105,14 @@ def _smallest(ids: Column, most: int) -> Column:
     return F.slice(F.array_sort(ids), 1, most)
 
 
-def _meet(points: DataFrame, queries: DataFrame, most: int, index: Index) -> DataFrame:
+def _meet(points: DataFrame, queries: DataFrame, most: int, index: Index, work: Workspace, name: str) -> DataFrame:
     """The ``most`` best points for each query in each group of buckets: ``query``, ``point``, ``score``.
 
     Points have a ``bucket``, queries the vector ``sought`` and an array of ``buckets``; both have ``dims``, ``place`` (table) and ``range``.
     """
     keys = ["dims", "place", "range"]
-    parts = points.groupBy(keys).agg(F.ceil(F.count("*") / index.task_points).alias("parts"))
+    # stored, so that Spark knows its size and need not shuffle the points to join it
+    parts = work.save(points.groupBy(keys).agg(F.ceil(F.count("*") / index.task_points).alias("parts")), name)
 
     def search(own: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -135,7 +149,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, index: Index = Ind
 
     def settle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for some, matrix in _in_batches(frames):
-            own = np.stack([nearness(matrix, table, index).argmax(axis=1) for table in range(index.tables)], axis=1)
+            own = np.stack([bucket_of(matrix, table, index) for table in range(index.tables)], axis=1)
             yield some.assign(buckets=list(own.astype("int32")))
     kind = distinct.schema["vector"].dataType.simpleString()
     points = work.save(distinct.mapInPandas(settle, f"vector {kind}, ids array<long>, asks boolean, point long, buckets array<int>"), "points")
@@ -145,8 +159,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, index: Index = Ind
     def look(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for some, matrix in _in_batches(frames):
             for table in range(index.tables):
-                near = nearness(matrix, table, index)
-                opened = np.sort(np.argpartition(-near, min(probes, near.shape[1]) - 1, axis=1)[:, :probes], axis=1)
+                opened = buckets_near(matrix, table, index, probes)
                 rows = [(query, vector, table, part[0] // width, part) for query, vector, row in zip(some["point"], some["vector"], opened)
                         for part in np.split(row, np.flatnonzero(np.diff(row // width)) + 1)]
                 yield pd.DataFrame(rows, columns=["query", "sought", "place", "range", "buckets"])
@@ -155,13 +168,14 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, index: Index = Ind
     placed = (points.select("point", "vector", dims, F.posexplode("buckets").alias("place", "bucket"))
               .withColumn("range", F.floor(F.col("bucket") / width).cast("int")))
     looking = asking.mapInPandas(look, f"query long, sought {kind}, place int, range int, buckets array<int>").withColumn("dims", F.size("sought"))
-    met = work.save(_meet(placed, looking, k + 1, index), "met")
+    met = work.save(_meet(placed, looking, k + 1, index, work, "parts"), "met")
     # one table with a single bucket, for those whose list is not full
     full = met.groupBy("query").agg(F.countDistinct("point").alias("points")).where(F.col("points") > k)
     everywhere = [F.lit(0).alias("place"), F.lit(0).alias("range")]
     rest = _meet(points.select("point", "vector", dims, *everywhere, F.lit(0).alias("bucket")),
                  asking.join(full, F.col("point") == F.col("query"), "left_anti")
-                 .select(F.col("point").alias("query"), F.col("vector").alias("sought"), dims, *everywhere, F.array(F.lit(0)).alias("buckets")), k + 1, index)
+                 .select(F.col("point").alias("query"), F.col("vector").alias("sought"), dims, *everywhere, F.array(F.lit(0)).alias("buckets")),
+                 k + 1, index, work, "blocks")
     pairs = met.union(rest).groupBy("query", "point").agg(F.max("score").alias("score"))
     first = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     lists = (pairs.join(points.select("point", "ids"), "point").select("query", "score", F.explode("ids").alias("vec_id"))

@@ -32,6 +32,17 @@ def test_replies_that_quote_only_the_words_they_answer(spark):
     assert found == {i: (i - 1 or None, 1, i - 1) for i in range(1, 7)}
 
 
+def test_replies_that_quote_parts_of_a_message(spark):
+    # made-up messages for the test; 5 and 6 quote parts of each other, and 7 quotes words that 1 and 2 both hold
+    rows = [(1, "First part\ngoes on\n\nSecond part\n\nThird"), (2, "Second part\n\nAnother end"), (3, "Yes\n> first  part goes\n> on"),
+            (4, "One\n> First part\n> goes on\nTwo\n> Second part"), (5, "Five\n\nfive\n> Six"), (6, "Six\n\nsix\n> Five"),
+            (7, "Both\n> Second part"), (8, "Deep\n> One\n> > Second part"), (9, None), (10, "> nobody wrote this")]
+    found = {r.message_id: (r.parent_id, r.conversation_id, r.turn) for r in
+             quotations.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert found == {1: (None, 1, 0), 2: (None, 2, 0), 3: (1, 1, 1), 4: (1, 1, 1), 5: (None, 5, 0), 6: (5, 5, 1), 7: (2, 2, 1),
+                     8: (4, 1, 2), 9: (None, 9, 0), 10: (None, 10, 0)}
+
+
 def test_near_duplicates_with_odd_rows(spark):
     words = [f"w{i}" for i in range(100)]
     rows = [(5, " ".join(words)), (9, " ".join(words).upper()), (7, " ".join([*words[:99], "new"])), (1, None), (2, " \n"), (3, "a b"), (4, "A  b")]
