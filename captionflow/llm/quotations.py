@@ -85,8 +85,8 @@ def _answers_to_parts(messages: DataFrame, reached: DataFrame, work: Workspace)
     quoted = work.save(quoting.select("message_id", "text").mapInArrow(split, schema).where("not own"), "quoted")
     if quoted.isEmpty():
         return quoted.select("message_id", F.col("message_id").alias("parent_id"))
-    held = (messages.where("text is not null").select("message_id", "text").mapInArrow(split, schema).where("own")
-            .join(quoted.select("passage").distinct(), "passage", "left_semi").select(quoted.columns))
+    held = work.save(messages.where("text is not null").select("message_id", "text").mapInArrow(split, schema).where("own")
+                     .join(quoted.select("passage").distinct(), "passage", "left_semi").select(quoted.columns), "held")
     named = (latest_before(held.union(quoted), "passage", "message_id", F.col("own"), "holder", work)
              .where("not own and holder is not null").groupBy("message_id", "holder").agg(F.count("*").alias("times")))
     begun = reached.select(F.col("message_id").alias("holder"), "root")
@@ -132,6 +132,8 @@ def conversations(messages: DataFrame) -> DataFrame:
         F.struct(_key(F.col("text")).alias("key"), F.lit("whole").alias("kind")),
         F.struct(F.when(_level(F.col("text")) == 1, _key(own_text(F.col("text")))).alias("key"), F.lit("own").alias("kind")),
         F.struct(reply.alias("key"), F.lit("reply").alias("kind")))).alias("_")).select("message_id", "_.*").where("key is not null")
+    # stored, since dealing rows in ranges reads them twice
+    keyed = work.save(keyed, "keyed")
     near = work.save(latest_before(keyed, "key", "message_id", F.col("kind") != "reply", "earlier", work), "near")
     first = near.where("kind = 'whole'").groupBy("key").agg(F.min("message_id").alias("first"))
     late = near.where("kind = 'reply' and earlier is null").join(first, "key", "left")
