@@ -11,6 +11,7 @@ from captionflow.plans import gold, history
 from captionflow.plans.context import Context
 from captionflow.sources import schemas
 from captionflow.sources.lake import Lake
+from captionflow.sources.streams import landed_stream
 from captionflow.streaming import dedupe, gold_refresh, ingest
 
 
@@ -103,3 +104,19 @@ def test_stream_gold_equals_rebuild(spark, tiny, tmp_path):
                                                 landing_dir=landing + "/*", file_glob="*.parquet")
     rebuilt = gold.gold_rebuild(spark, tiny, lake_root=str(tmp_path / "lake_rebuild"))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, rebuilt.collect()))
+
+
+def test_streams_read_tables_stored_as_one_file_or_as_folders(spark, tiny, tmp_path):
+    tracks = Context(spark, tiny).tables.tracks()
+    tracks.repartition(3).write.parquet(str(tmp_path / "tables" / "caption_tracks.parquet"))
+    for folder, number in ((tiny, 0), (str(tmp_path / "tables"), 1)):
+        out, log = str(tmp_path / f"out{number}"), str(tmp_path / f"log{number}")
+        (landed_stream(spark, folder, schemas.CAPTION_TRACKS, "caption_tracks*.parquet").writeStream.format("parquet")
+         .option("checkpointLocation", log).trigger(availableNow=True).start(out).awaitTermination())
+        assert spark.read.parquet(out).count() == tracks.count() > 0
+
+
+def test_gold_without_tracks_is_empty(spark, tiny, tmp_path):
+    assert gold.read_gold(Lake(spark, str(tmp_path / "none"))).isEmpty()
+    (tmp_path / "landing").mkdir()
+    assert gold_refresh.stream_gold_refresh(spark, tiny, lake_root=str(tmp_path / "lake"), landing_dir=str(tmp_path / "landing")).isEmpty()
