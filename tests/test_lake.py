@@ -66,3 +66,11 @@ def test_fetches_half_a_millisecond_apart_are_both_stored(spark, lake_root):
         land_bronze(lake, spark.createDataFrame(
             [("v", "pt", first + timedelta(microseconds=500 * n), [("oi", 0.0, 1.0)])], schemas.CAPTION_TRACKS), n + 1)
     assert read_bronze(lake).count() == 2
+
+
+def test_segments_of_a_folder_are_written_together(spark, lake_root):
+    lake = Lake(spark, lake_root)
+    rows = spark.range(4000).repartition(4).select("id", (F.col("id") % 3).alias("cycle_id"), (F.col("id") % 5).cast("string").alias("domain"))
+    lake.write_cycles("silver", rows, partition_by=("domain",))
+    stored = spark.read.parquet(lake.path("silver"))
+    assert stored.count() == 4000 and len(stored.inputFiles()) == 15
