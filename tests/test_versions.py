@@ -39,3 +39,8 @@ def _plan(df):
 def test_judging_versions_reads_transcripts_once(spark, data_dir):
     plan = _plan(history.judged_tracks(Context(spark, os.path.join(data_dir, "sf0.001"))))
     assert sum("Relation" in line and "segments#" in line for line in plan.splitlines()) == 1
+
+
+def test_keys_are_found_as_whole_words(spark):
+    rows = spark.createDataFrame([("a china e", ["china", "chin", "a china", "", None, "e"]), ("", ["x"]), (None, ["x"])], "text string, keys array<string>")
+    assert [r[0] for r in rows.select(mn.keys_in(F.col("text"), F.col("keys"))).collect()] == [["china", "a china", "e"], [], []]
