@@ -52,10 +52,14 @@ def version_chain(seen: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def count_versions(ctx: Context, tracks: DataFrame) -> DataFrame:
-    """Mentions and pairs in each track (``video_id``, ``version``, ``domain``, ``segments``), as gold counts them."""
+    """Mentions and pairs in each track (``video_id``, ``version``, ``domain``, ``segments``), as gold counts them.
+
+    Silver and the entities found in it are stored, as several counts read them and would clean all texts again.
+    """
     name = F.struct("video_id", "version")
     rows = q.segment_rows(tracks.withColumn("of", name).withColumn("video_id", F.xxhash64("video_id", "version").cast("string")), "domain", "of")
-    sets = ctx.matched_segments(q.silver_rows(rows, ctx.dt, "of"), "of").withColumn("domain", F.struct("domain", "of"))
+    silver = q.silver_rows(rows, ctx.dt, "of").checkpoint()
+    sets = ctx.matched_segments(silver, "of").checkpoint().withColumn("domain", F.struct("domain", "of"))
     pairs = mn.co_mention_counts_from_sets(sets).select("domain", F.col("entity_a").alias("entity"), F.col("entity_b").alias("other"), F.col("co_mentions").alias("n"))
     single = mn.mention_counts(sets.select("domain", F.explode("entities").alias("entity"))).select(
         "domain", "entity", F.lit(None).cast("string").alias("other"), F.col("mentions").alias("n"))

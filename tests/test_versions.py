@@ -41,6 +41,12 @@ def test_judging_versions_reads_transcripts_once(spark, data_dir):
     assert sum("Relation" in line and "segments#" in line for line in plan.splitlines()) == 1
 
 
+def test_counts_of_versions_clean_texts_once(spark, data_dir, tracks):
+    versions = tracks.select("video_id", F.struct(F.lit(-1).alias("preference"), "fetched_at", F.lit(1).cast("long").alias("hash")).alias("version"),
+                             F.lit("geopolitica").alias("domain"), "segments")
+    assert "translate(" not in _plan(gold_changes.count_versions(Context(spark, os.path.join(data_dir, "sf0.001")), versions))
+
+
 def test_keys_are_found_as_whole_words(spark):
     rows = spark.createDataFrame([("a china e", ["china", "chin", "a china", "", None, "e"]), ("", ["x"]), (None, ["x"])], "text string, keys array<string>")
     assert [r[0] for r in rows.select(mn.keys_in(F.col("text"), F.col("keys"))).collect()] == [["china", "a china", "e"], [], []]
