@@ -50,3 +50,11 @@ def test_counts_of_versions_clean_texts_once(spark, data_dir, tracks):
 def test_keys_are_found_as_whole_words(spark):
     rows = spark.createDataFrame([("a china e", ["china", "chin", "a china", "", None, "e"]), ("", ["x"]), (None, ["x"])], "text string, keys array<string>")
     assert [r[0] for r in rows.select(mn.keys_in(F.col("text"), F.col("keys"))).collect()] == [["china", "a china", "e"], [], []]
+
+
+def test_languages_are_chosen_without_transcripts(spark, data_dir, lake_root, monkeypatch):
+    pick, seen = silver.tr.pick_caption_track, []
+    monkeypatch.setattr(silver.tr, "pick_caption_track", lambda tracks, *rest: seen.append(tracks) or pick(tracks, *rest))
+    ctx = Context(spark, os.path.join(data_dir, "sf0.001"))
+    silver.write_fetches(ctx, Lake(spark, lake_root), ctx.dt)
+    assert len(seen) == 1 and seen[0].where("segments is not null").isEmpty()
