@@ -53,6 +53,17 @@ def test_words_encode_like_whole_texts():
         assert np.frombuffer(found, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_new_words_are_encoded_together():
+    encoder, library = WordEncoder(read("word_bpe_49k.json")), Tokenizer.from_file(os.path.join(FOLDER, "word_bpe_49k.json"))
+    ends = ["", ",", "...", "'", "'s", "!'S", "<|", "-b", "1", "\u0301"]
+    text = " ".join(word + end for word in ("Then", "then", "\u00c9t\u00e9", "stra\u00dfe", "\u00ffa", "x<|endoftext|>", "<|ENDOFTEXT|>") for end in ends)
+    assert np.frombuffer(next(encoder.encode_all([text])), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    given, encode = [], encoder._encode
+    encoder._encode = lambda texts: given.extend(texts) or encode(texts)
+    words = [a + b + end for a in "abcdefghij" for b in "klmnopqrst" for end in ("", ",", ".")]
+    assert len(list(encoder.encode_all([" ".join(words)]))) == 1 and len(given) < 5
+
+
 def test_fillings_leave_the_least_slack():
     draw = random.Random(3)
     for _ in range(200):
