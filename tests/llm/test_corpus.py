@@ -104,6 +104,21 @@ def test_clustered_vectors_are_found_in_few_buckets(spark):
     assert hits >= 0.97 * 60 * 10 and [r.vec_id for r in found if r.query_id == 2000] == [2001]
 
 
+def test_buckets_to_open_depend_on_how_near_neighbours_are(spark):
+    index, vectors = vector_search.Index(), np.random.default_rng(2).normal(size=(4, 64))
+    opened = [len(row) for row in vector_search.buckets_to_open(vectors, 0, index, np.array([0.9, 0.5, 0.3, -1.0]))]
+    assert opened == sorted(opened) and opened[0] < 10 and opened[3] == 16_384
+    assert len(vector_search.buckets_to_open(vectors, 1, index, np.full(4, -1.0))[0]) == 0
+    # the same neighbours are found whether or not many vectors lie elsewhere
+    random = np.random.default_rng(6)
+    group = random.normal(size=64) + 0.3 * random.normal(size=(60, 64))
+    others = -group.mean(axis=0) + random.normal(size=(3000, 64))
+    def found(points):
+        rows = [(i, p.tolist()) for i, p in enumerate(points)]
+        return sorted(vector_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") < 5, 10).collect())
+    assert found(group) == found(np.vstack([group, others]))
+
+
 def test_no_vectors_give_no_neighbours(spark):
     assert vector_search.nearest(spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>"), F.lit(True)).isEmpty()
 
