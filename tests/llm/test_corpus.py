@@ -137,6 +137,25 @@ def test_frames_shared_by_a_site_are_removed(spark):
     assert {r.page_id: r.text for r in texts} == {i: f"Text {i}" for i in range(12)} | {99: ""}
 
 
+def test_importance_comes_from_styles_and_is_passed_up(spark):
+    # texts in the list never change, but their number does; the last section never changes at all
+    pages = [(i, "http://h.example/a", "<ul>" + "<li>Same item</li>" * (i + 1) + f"</ul><div><p>Fixed</p><p>Text {i}</p></div>"
+              "<section><p>One</p><p>Two</p></section>") for i in range(20)]
+    pages += [(100 + i, *pages[0][1:]) for i in range(50)]  # copies count once
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    frames = style_tree.frame_elements(table).collect()
+    assert [len(r.nodes) for r in frames] == [2]  # the first text of the div, and the whole section
+    texts = {r.page_id: r.text for r in style_tree.main_text(table).collect()}
+    assert texts == {i: "Same item " * (i + 1) + f"Text {i}" for i in range(20)} | {100 + i: "Same item Text 0" for i in range(50)}
+
+
+def test_pages_that_hold_nothing_but_a_frame(spark):
+    pages = [(i, "http://h.example/a", f"<!-- {i} --><p>Only this") for i in range(12)]
+    texts = style_tree.main_text(spark.createDataFrame([*pages, (99, "http://other.example", "<p>Only this")], "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in texts.collect()} == {i: "" for i in range(12)} | {99: "Only this"}
+    assert style_tree.main_text(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()
+
+
 def test_documents_stay_when_labels_allow_no_model(spark):
     docs = spark.createDataFrame([(i, f"some text {i}") for i in range(12)], "doc_id long, text string")
     for labels in ([], [(i, 1) for i in range(12)], [(i, 0) for i in range(12)], [(0, 1), (1, 0)]):
