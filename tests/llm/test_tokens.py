@@ -2,11 +2,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
 from captionflow.llm.byte_bpe import PATTERN, Codec, PrefixTokens
-from captionflow.llm.packing import WordEncoder, fill_sequence, plan_sequences
+from captionflow.llm.packing import WordEncoder, fill_sequence, joined_batches, plan_sequences
 from captionflow.llm.token_counts import Counter
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -64,6 +65,24 @@ def test_new_words_are_encoded_together():
     assert len(list(encoder.encode_all([" ".join(words)]))) == 1 and len(given) < 5
 
 
+def test_words_of_many_batches_are_encoded_once():
+    encoder, library = WordEncoder(read("word_bpe_49k.json")), Tokenizer.from_file(os.path.join(FOLDER, "word_bpe_49k.json"))
+    given, encode = [], encoder._encode
+    encoder._encode = lambda texts: given.extend(texts) or encode(texts)
+    rows = ["once upon 1 time,", "", "Upon a time", " \n", "1 once"] * 20
+    batches = [pa.RecordBatch.from_pydict({"doc_id": [key], "text": [text]}) for key, text in enumerate(rows)]
+    joined = list(joined_batches(iter(batches)))
+    found = [ids for batch in joined for ids in encoder.encode_all(batch["text"])]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [library.encode(text, add_special_tokens=False).ids for text in rows]
+    assert sorted(" ".join(given).split()) == [",", "1", "a", "once", "time", "upon"]
+    cut = list(joined_batches(iter(joined), most=100))
+    assert len(cut) > 1 and pa.Table.from_batches(cut)["doc_id"].to_pylist() == list(range(len(rows)))
+
+
+def test_texts_without_words_have_no_tokens():
+    assert list(WordEncoder(read("word_bpe_49k.json")).encode_all(["", " \n"])) == [b"", b""]
+
+
 def test_fillings_leave_the_least_slack():
     draw = random.Random(3)
     for _ in range(200):
